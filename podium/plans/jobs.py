@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from podium import schemas
 from podium.functions.columns import composite_key as composite_key_expr
 from podium.operators.transform import distinct_values, where_equal, where_present
-from podium.plans import quality, reports
+from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import run_curation, stored_clean, stored_row_counts
 from podium.sources.tables import save_table, scratch_path, write_csv, read_csv
@@ -267,3 +267,41 @@ def repartitioned_event_counts(spark: SparkSession, source_dir: str) -> DataFram
 def measure_quantiles_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles of Age, Height and Weight per Sex."""
     return reports.measure_quantiles_by_sex(stored_clean(spark, source_dir))
+
+
+# Tests and models ----------------------------------------------------------------
+
+def height_sex_welch_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sport, Welch's t test of men's against women's height."""
+    return analysis.height_sex_welch_test(stored_clean(spark, source_dir))
+
+
+def medalist_age_welch_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sport, Welch's t test of medal entries' age against the others'."""
+    return analysis.medalist_age_welch_test(stored_clean(spark, source_dir))
+
+
+def medal_sex_chi_square(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sport, chi-square test of sex against winning a medal."""
+    return analysis.medal_sex_chi_square(stored_clean(spark, source_dir))
+
+
+def height_weight_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sport and sex, the correlation of height and weight."""
+    return analysis.height_weight_correlation(stored_clean(spark, source_dir))
+
+
+def physique_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight (height, weight) clusters of clean entries at a k-means fixed point."""
+    return analysis.physique_clusters(stored_clean(spark, source_dir), 8)
+
+
+def medal_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the medal model on 80% of athletes and score every clean entry."""
+    _, scored = analysis.medal_propensity_model(stored_clean(spark, source_dir))
+    return scored
+
+
+def missing_measure_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean entries with missing Height and Weight filled from their group's model."""
+    return analysis.missing_measure_imputation(stored_clean(spark, source_dir))
