@@ -105,8 +105,12 @@ def correlation_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFr
         F.avg(ys).alias(f"mean_{y.lower()}"),
         F.var_samp(xs).alias("__vx"),
         F.var_samp(ys).alias("__vy"),
-        F.corr(xs, ys).alias("__r"),
+        F.covar_samp(xs, ys).alias("__cxy"),
+    )
+    # From co-moments rather than corr(), which raises on a zero variance under ANSI.
+    r = F.when(
+        (F.col("n") >= 2) & (F.col("__vx") > 0) & (F.col("__vy") > 0),
+        F.try_divide(F.col("__cxy"), F.sqrt(F.col("__vx") * F.col("__vy"))),
     )
-    r = F.when((F.col("n") >= 2) & (F.col("__vx") > 0) & (F.col("__vy") > 0), F.col("__r"))
     clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return stats.select(*keys, "n", f"mean_{x.lower()}", f"mean_{y.lower()}", F.when(r.isNotNull(), clamped).alias("correlation"))

@@ -33,21 +33,27 @@ from podium.operators.transform import (
 )
 from podium.sources.tables import read_table
 
-# Region recodes, first true rule wins, all read the enriched row: a committee
-# code missing from the lookup, two short region names, and a team whose
-# committee has no region.
-REGION_RULES: list[tuple[Column, str]] = [
-    (F.col("NOC") == "SGP", "Singapore"),
-    (F.col("region") == "USA", "United States"),
-    (F.col("region") == "UK", "United Kingdom"),
-    (F.col("Team") == "Tuvalu", "Tuvalu"),
+# Region recodes as (column, value it must equal, new Region); the first true
+# rule wins and all read the enriched row: a committee code missing from the
+# lookup, two short region names, and a team whose committee has no region.
+REGION_RULES: list[tuple[str, str, str]] = [
+    ("NOC", "SGP", "Singapore"),
+    ("region", "USA", "United States"),
+    ("region", "UK", "United Kingdom"),
+    ("Team", "Tuvalu", "Tuvalu"),
 ]
 
-# Host country recode: the former name maps to its successor state.
-COUNTRY_RULES: list[tuple[Column, str]] = [
-    (F.col("Country") == "Yugoslavia", "Serbia"),
+# Host country recodes: the former name maps to its successor state.
+COUNTRY_RULES: list[tuple[str, str, str]] = [
+    ("Country", "Yugoslavia", "Serbia"),
 ]
 
+
+def equality_rules(rules: list[tuple[str, str, str]]) -> list[tuple[Column, str]]:
+    """(column, value, result) triples as (predicate, result) pairs for `recode`."""
+    return [(F.col(column) == F.lit(value), result) for column, value, result in rules]
+
+
 # Columns whose text sentinel 'NA' means "none" in the clean table.
 SENTINEL_COLUMNS = ["Medal", "Region"]
 SENTINEL = "NA"
@@ -94,8 +100,8 @@ def enriched_entries(
 def curated_entries(enriched: DataFrame) -> DataFrame:
     """Project to the 18 curated columns with region and country recodes."""
     recoded = (
-        enriched.transform(recode, "Region", REGION_RULES, source="region")
-        .transform(recode, "Country", COUNTRY_RULES)
+        enriched.transform(recode, "Region", equality_rules(REGION_RULES), source="region")
+        .transform(recode, "Country", equality_rules(COUNTRY_RULES))
         .withColumnRenamed("notes", "Notes")
     )
     return project(recoded, schemas.CURATED_COLUMNS)

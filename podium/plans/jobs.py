@@ -217,46 +217,155 @@ def curation_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports ---------------------------------------------------------------------
 
-def _report(fn):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(stored_clean(spark, source_dir))
-
-    job.__name__ = fn.__name__
-    job.__qualname__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-shared_names = _report(reports.shared_names)
-medals_by_team = _report(reports.medals_by_team)
-top_teams_by_medals = _report(reports.top_teams_by_medals)
-medal_mix_for_teams = _report(reports.medal_mix_for_teams)
-medals_by_year = _report(reports.medals_by_year)
-sport_sex_split = _report(reports.sport_sex_split)
-sport_sex_ratio = _report(reports.sport_sex_ratio)
-medals_by_athlete = _report(reports.medals_by_athlete)
-teams_by_games = _report(reports.teams_by_games)
-events_by_games = _report(reports.events_by_games)
-athletes_by_year_season = _report(reports.athletes_by_year_season)
-sports_by_year_season = _report(reports.sports_by_year_season)
-entries_by_year_sex = _report(reports.entries_by_year_sex)
-athletes_by_sex = _report(reports.athletes_by_sex)
-physique_by_noc = _report(reports.physique_by_noc)
-age_by_region_sex = _report(reports.age_by_region_sex)
-weight_by_region_sex = _report(reports.weight_by_region_sex)
-height_by_region_sex = _report(reports.height_by_region_sex)
-entries_by_sport_sex = _report(reports.entries_by_sport_sex)
-city_games_pairs = _report(reports.city_games_pairs)
-cities_by_games = _report(reports.cities_by_games)
-entries_by_name = _report(reports.entries_by_name)
-entries_by_event = _report(reports.entries_by_event)
-measure_histogram = _report(reports.measure_histogram)
-medal_table_by_region = _report(reports.medal_table_by_region)
-medals_by_region_year = _report(reports.medals_by_region_year)
-female_share_by_year = _report(reports.female_share_by_year)
-home_games_medals = _report(reports.home_games_medals)
-athlete_careers = _report(reports.athlete_careers)
-games_overview = _report(reports.games_overview)
+def shared_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct athlete IDs behind each Name, most shared first."""
+    return reports.shared_names(stored_clean(spark, source_dir))
+
+
+def medals_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medal rows per Team; teams without medals show 0."""
+    return reports.medals_by_team(stored_clean(spark, source_dir))
+
+
+def top_teams_by_medals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k teams with most medals, ranked 1..k; ties go to the smaller Team."""
+    return reports.top_teams_by_medals(stored_clean(spark, source_dir))
+
+
+def medal_mix_for_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medal rows by (Team, Medal) for the listed teams; a NULL-Medal pair shows 0."""
+    return reports.medal_mix_for_teams(stored_clean(spark, source_dir))
+
+
+def medals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medal rows per (Year, Medal); both seasons of a year together."""
+    return reports.medals_by_year(stored_clean(spark, source_dir))
+
+
+def sport_sex_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Men and women per Sport over distinct (ID, Name, Sex, Sport) tuples."""
+    return reports.sport_sex_split(stored_clean(spark, source_dir))
+
+
+def sport_sex_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """sport_sex_split with female/male and male/female ratios (NULL on a zero divisor)."""
+    return reports.sport_sex_ratio(stored_clean(spark, source_dir))
+
+
+def medals_by_athlete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medal rows per (Name, Medal); namesakes merge under one Name."""
+    return reports.medals_by_athlete(stored_clean(spark, source_dir))
+
+
+def teams_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-NULL Teams per Games."""
+    return reports.teams_by_games(stored_clean(spark, source_dir))
+
+
+def events_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-NULL Events per Games."""
+    return reports.events_by_games(stored_clean(spark, source_dir))
+
+
+def athletes_by_year_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct athlete IDs per (Year, Season)."""
+    return reports.athletes_by_year_season(stored_clean(spark, source_dir))
+
+
+def sports_by_year_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct Sports per (Year, Season)."""
+    return reports.sports_by_year_season(stored_clean(spark, source_dir))
+
+
+def entries_by_year_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with a Sex per (Year, Sex): entries, not people."""
+    return reports.entries_by_year_sex(stored_clean(spark, source_dir))
+
+
+def athletes_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct athlete IDs per Sex."""
+    return reports.athletes_by_sex(stored_clean(spark, source_dir))
+
+
+def physique_by_noc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entry-weighted mean Age, Height and Weight per (NOC, Region)."""
+    return reports.physique_by_noc(stored_clean(spark, source_dir))
+
+
+def age_by_region_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean entry Age per (Region, Sex), highest first."""
+    return reports.age_by_region_sex(stored_clean(spark, source_dir))
+
+
+def weight_by_region_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean entry Weight per (Region, Sex), highest first."""
+    return reports.weight_by_region_sex(stored_clean(spark, source_dir))
+
+
+def height_by_region_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean entry Height per (Region, Sex), highest first."""
+    return reports.height_by_region_sex(stored_clean(spark, source_dir))
+
+
+def entries_by_sport_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with a Sex per (Sport, Sex)."""
+    return reports.entries_by_sport_sex(stored_clean(spark, source_dir))
+
+
+def city_games_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct non-NULL Games per (City, Games) pair: 1 for any named Games."""
+    return reports.city_games_pairs(stored_clean(spark, source_dir))
+
+
+def cities_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct host Cities per Games; 2 or more flags a Games held in several cities."""
+    return reports.cities_by_games(stored_clean(spark, source_dir))
+
+
+def entries_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows with a Games value per Name (entries, not distinct Games)."""
+    return reports.entries_by_name(stored_clean(spark, source_dir))
+
+
+def entries_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per Event."""
+    return reports.entries_by_event(stored_clean(spark, source_dir))
+
+
+def measure_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binned counts of Age, Height and Weight by Sex; bins are [start, start + width)."""
+    return reports.measure_histogram(stored_clean(spark, source_dir))
+
+
+def medal_table_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold, silver, bronze and total medal rows per Region."""
+    return reports.medal_table_by_region(stored_clean(spark, source_dir))
+
+
+def medals_by_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries, athletes, medals and golds per (Region, Year, Season)."""
+    return reports.medals_by_region_year(stored_clean(spark, source_dir))
+
+
+def female_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of women among distinct athletes and among entries per (Year, Season)."""
+    return reports.female_share_by_year(stored_clean(spark, source_dir))
+
+
+def home_games_medals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries and medals per (Games, host Country), and those of home athletes."""
+    return reports.home_games_medals(stored_clean(spark, source_dir))
+
+
+def athlete_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per athlete ID: names used, first and last year, Games, entries, medals, golds."""
+    return reports.athlete_careers(stored_clean(spark, source_dir))
+
+
+def games_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per Games with entry, athlete, team, event, sport, city and medal counts."""
+    return reports.games_overview(stored_clean(spark, source_dir))
+
 
 
 def repartitioned_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,6 +85,9 @@ def read_csv(
         {
             "mode": "PERMISSIVE",
             "multiLine": "true" if multiline else "false",
+            # An unquoted empty field reads as the NUL marker, which maps to
+            # NULL; a quoted empty field ("") stays the empty string.
+            "nullValue": "\u0000",
             "emptyValue": "",
             "enforceSchema": "true",
         }
