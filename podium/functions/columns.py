@@ -10,30 +10,42 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# Optional sign and decimal digits, surrounded by optional white space.
-WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
-# A plain decimal number: digits with an optional fraction, no exponent,
-# no 'NaN' or 'Infinity', surrounded by optional white space.
-PLAIN_DECIMAL = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
-
+from pyspark.sql import types as T
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space a number may be surrounded by (Java's and RE2's \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
+# Characters a whole number may hold; a plain decimal may also hold a point.
+WHOLE_CHARS = "0123456789+-" + WHITE_SPACE
+DECIMAL_CHARS = WHOLE_CHARS + "."
+
+
+def _only_chars(c: Column, allowed: str) -> Column:
+    return F.translate(c, allowed, "") == F.lit("")
+
+
 def parse_whole(c: str | Column, to: str = "int") -> Column:
-    """Text to a whole number; anything but an optional sign and digits is NULL.
+    """Text to a whole number: an optional sign and digits, surrounded by optional white space.
 
-    Text such as '25.0', '1e2' or 'NA' gives NULL, and so does a value that
-    does not fit the target type.
+    Anything else is NULL: '25.0', '1e2', 'NA', '', and values that do not
+    fit the target type. A character check rules out forms the cast would
+    otherwise accept; the cast itself rejects misplaced signs or inner spaces.
     """
-    return F.regexp_extract(_col(c), WHOLE_NUMBER, 1).try_cast(to)
+    col = _col(c)
+    return F.when(_only_chars(col, WHOLE_CHARS), col.try_cast(to))
 
 
 def parse_decimal(c: str | Column, to: str = "double") -> Column:
-    """Text to a fractional number; only plain decimals such as '72.5' parse."""
-    return F.regexp_extract(_col(c), PLAIN_DECIMAL, 1).try_cast(to)
+    """Text to a fractional number; only plain decimals such as '72.5', '100' or '.5' parse.
+
+    Exponents, 'NaN', 'Infinity' and type suffixes, which a cast to double
+    would accept, are NULL.
+    """
+    col = _col(c)
+    return F.when(_only_chars(col, DECIMAL_CHARS), col.try_cast(to))
 
 
 def text_equals(c: str | Column, value: str) -> Column:
@@ -45,10 +57,32 @@ def text_equals(c: str | Column, value: str) -> Column:
     return F.coalesce(_col(c).cast("string") == F.lit(value), F.lit(False))
 
 
-def missing_or_equal(c: str | Column, sentinel: str | None) -> Column:
-    """True where the value is NULL or, as text, equals the sentinel."""
+def renders_as(data_type: T.DataType, text: str) -> bool:
+    """Whether some value of data_type, cast to text, could equal `text`.
+
+    Numbers render as digits, signs, points, exponents, 'NaN' or 'Infinity'
+    and booleans as 'true' or 'false', so a sentinel such as '' or 'NA' can
+    never match them; other types are assumed to be able to.
+    """
+    if isinstance(data_type, T.BooleanType):
+        return text in ("true", "false")
+    if isinstance(data_type, T.NumericType):
+        try:
+            float(text)
+        except ValueError:
+            return False
+        return text.strip() == text
+    return True
+
+
+def missing_or_equal(c: str | Column, sentinel: str | None, data_type: T.DataType | None = None) -> Column:
+    """True where the value is NULL or, as text, equals the sentinel.
+
+    With the column's data type, a comparison that can never be true (a
+    number against 'NA') is left out, which saves a cast per row.
+    """
     col = _col(c)
-    if sentinel is None:
+    if sentinel is None or (data_type is not None and not renders_as(data_type, sentinel)):
         return col.isNull()
     return col.isNull() | text_equals(col, sentinel)
 

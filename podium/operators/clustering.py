@@ -84,7 +84,7 @@ def kmeans(
     if distinct == 0:
         return [], []
     features = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
-    model = KMeans(k=min(k, distinct), seed=seed, weightCol="multiplicity", maxIter=max_iter, tol=0.0).fit(features)
+    model = KMeans(k=min(k, distinct), seed=seed, weightCol="multiplicity", maxIter=50, tol=1e-6).fit(features)
     centres = sorted([float(v) for v in c] for c in model.clusterCenters())
     members: list[int] = []
     for _ in range(max_iter):

@@ -51,7 +51,8 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None, sentinel
     so they never raise and count only NULLs for a text sentinel.
     """
     cols = list(columns or df.columns)
-    return df.agg(*[F.count_if(missing_or_equal(c, sentinel)).alias(c) for c in cols])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.agg(*[F.count_if(missing_or_equal(c, sentinel, types.get(c))).alias(c) for c in cols])
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -64,13 +65,28 @@ def distinct_counts(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.agg(*[F.count_distinct(F.col(c)).alias(a) for a, c in columns.items()])
 
 
-def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str], rsd: float = 0.01) -> DataFrame:
-    """One row: HyperLogLog++ estimates of distinct non-NULL values per column.
+SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
-    Each task keeps a fixed-size sketch per column, so the cost does not grow
-    with the number of distinct values; rsd is the relative standard error.
+
+def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str], lg_config_k: int = 14) -> DataFrame:
+    """One row: HyperLogLog estimates of distinct non-NULL values per column.
+
+    Each task keeps a fixed-size, mergeable sketch per column (2^lg_config_k
+    registers; relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8%
+    at the default), so memory and shuffle volume do not grow with the number
+    of rows or distinct values. Integer, string and binary columns use
+    Apache DataSketches HLL; other types use HyperLogLog++ at a matching error.
     """
-    return df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(a) for a, c in columns.items()])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rsd = 1.04 / (2 ** (lg_config_k / 2))
+    aggs = []
+    for alias, c in columns.items():
+        if isinstance(types.get(c), SKETCH_TYPES):
+            est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
+        else:
+            est = F.approx_count_distinct(F.col(c), rsd)
+        aggs.append(F.coalesce(est, F.lit(0)).cast("bigint").alias(alias))
+    return df.agg(*aggs)
 
 
 def ranges(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -31,7 +31,7 @@ from podium.operators.transform import (
     project,
     recode,
 )
-from podium.sources.tables import read_table
+from podium.sources.tables import read_table, spread
 
 # Region recodes as (column, value it must equal, new Region); the first true
 # rule wins and all read the enriched row: a committee code missing from the
@@ -63,7 +63,7 @@ def read_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     """The three raw inputs as Parquet tables in source_dir, with declared schemas."""
     base = source_dir.rstrip("/")
     return (
-        read_table(spark, f"{base}/athlete_events.parquet", schemas.ATHLETE_EVENTS),
+        spread(read_table(spark, f"{base}/athlete_events.parquet", schemas.ATHLETE_EVENTS)),
         read_table(spark, f"{base}/noc_regions.parquet", schemas.NOC_REGIONS),
         read_table(spark, f"{base}/host_cities.parquet", schemas.HOST_CITIES),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from podium.plans.curation import (
     SENTINEL,
     SENTINEL_COLUMNS,
     Curation,
+    clean_sentinels,
     curate_source,
     curated_entries,
     deduplicated_entries,
@@ -103,27 +105,49 @@ def stored_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-_clean_tables: dict[tuple[str, str], str] = {}
-_clean_lock = threading.Lock()
+_stored: dict[tuple[str, str], tuple[str, str]] = {}
+_store_lock = threading.Lock()
 
 
-def stored_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean table of source_dir, curated once per application and stored.
+def _stored_paths(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    """Paths of the stored curated and deduplicated tables, written on first use."""
+    key = (spark.sparkContext.applicationId, os.path.normpath(source_dir))
+    with _store_lock:
+        paths = _stored.get(key)
+        if paths is None:
+            stages = curate_source(spark, source_dir)
+            curated_path = scratch_path(spark, "curated")
+            dedup_path = scratch_path(spark, "deduplicated")
+            save_table(stages.curated, curated_path)
+            save_table(deduplicated_entries(spark.read.parquet(curated_path)), dedup_path)
+            paths = _stored[key] = (curated_path, dedup_path)
+    return paths
+
+
+def stored_stages(spark: SparkSession, source_dir: str) -> Curation:
+    """Curation stages of source_dir whose curated and deduplicated tables are
+    stored once per application.
 
-    Dozens of reports read the clean table; storing it once under the shared
-    folder means the deduplication shuffle runs once instead of per report,
-    and each report reads only the columns it needs from Parquet.
+    Dozens of reports and profiles read these two stages or the cleaned tables
+    derived from them. Storing them once under the shared folder means the
+    parsing, lookups and the all-column deduplication shuffle run once instead
+    of per query, and each query reads only the columns it needs from Parquet.
+    The earlier stages stay lazy.
     """
-    key = (spark.sparkContext.applicationId, os.path.normpath(source_dir))
-    with _clean_lock:
-        path = _clean_tables.get(key)
-        if path is None:
-            path = scratch_path(spark, "clean")
-            save_table(curate_source(spark, source_dir).clean, path)
-            _clean_tables[key] = path
-    return spark.read.parquet(path)
-
-
-def curation_with_stored_clean(spark: SparkSession, source_dir: str) -> tuple[Curation, DataFrame]:
-    """The lazy stages of source_dir and its stored clean table."""
-    return curate_source(spark, source_dir), stored_clean(spark, source_dir)
+    stages = curate_source(spark, source_dir)
+    curated_path, dedup_path = _stored_paths(spark, source_dir)
+    curated = spark.read.parquet(curated_path)
+    deduplicated = spark.read.parquet(dedup_path)
+    return replace(
+        stages,
+        curated=curated,
+        curated_clean=clean_sentinels(curated),
+        deduplicated=deduplicated,
+        clean=clean_sentinels(deduplicated),
+    )
+
+
+def stored_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean table of source_dir, from the stored deduplicated table."""
+    _, dedup_path = _stored_paths(spark, source_dir)
+    return clean_sentinels(spark.read.parquet(dedup_path))

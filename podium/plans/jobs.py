@@ -15,7 +15,7 @@ from podium.functions.columns import composite_key as composite_key_expr
 from podium.operators.transform import distinct_values, where_equal, where_present
 from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
-from podium.plans.job import run_curation, stored_clean, stored_row_counts
+from podium.plans.job import run_curation, stored_clean, stored_row_counts, stored_stages
 from podium.sources.tables import save_table, scratch_path, write_csv, read_csv
 
 DEFAULT_ATHLETE_ID = 704
@@ -91,12 +91,12 @@ def clean_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rows_for_athlete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Curated rows of one athlete ID (704), duplicates kept."""
-    return where_equal(curate_source(spark, source_dir).curated, "ID", DEFAULT_ATHLETE_ID)
+    return where_equal(stored_stages(spark, source_dir).curated, "ID", DEFAULT_ATHLETE_ID)
 
 
 def rows_with_sentinel_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated rows whose Region is still the text 'NA'."""
-    return where_equal(curate_source(spark, source_dir).deduplicated, "Region", "NA")
+    return where_equal(stored_stages(spark, source_dir).deduplicated, "Region", "NA")
 
 
 def rows_with_notes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,14 +128,14 @@ def distinct_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy of each curated row repeated with a non-NULL ID."""
-    return quality.duplicate_rows(curate_source(spark, source_dir).curated)
+    return quality.duplicate_rows(stored_stages(spark, source_dir).curated)
 
 
 # Profiles and checks ---------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the inputs and every curation stage."""
-    return quality.table_row_counts(curate_source(spark, source_dir), stored_clean(spark, source_dir))
+    return quality.table_row_counts(stored_stages(spark, source_dir))
 
 
 def column_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,27 +147,27 @@ def column_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs per column, curated and deduplicated."""
-    return quality.null_profile(curate_source(spark, source_dir))
+    return quality.null_profile(stored_stages(spark, source_dir))
 
 
 def empty_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL-or-empty per column, curated and deduplicated."""
-    return quality.empty_profile(curate_source(spark, source_dir))
+    return quality.empty_profile(stored_stages(spark, source_dir))
 
 
 def sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL-or-'NA' per column of the deduplicated stage."""
-    return quality.sentinel_profile(curate_source(spark, source_dir))
+    return quality.sentinel_profile(stored_stages(spark, source_dir))
 
 
 def medal_nulls_after_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL Medals after cleaning, curated and deduplicated."""
-    return quality.medal_nulls_after_cleaning(curate_source(spark, source_dir), stored_clean(spark, source_dir))
+    return quality.medal_nulls_after_cleaning(stored_stages(spark, source_dir))
 
 
 def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact cardinalities of 14 columns, with and without deduplication."""
-    return quality.distinct_profile(curate_source(spark, source_dir), stored_clean(spark, source_dir))
+    return quality.distinct_profile(stored_stages(spark, source_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,7 +212,8 @@ def entry_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def curation_invariants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass/fail verdict for each quality law of the curation."""
-    return quality.curation_invariants(curate_source(spark, source_dir), stored_clean(spark, source_dir), spark)
+    stages = stored_stages(spark, source_dir)
+    return quality.curation_invariants(stages, stages.clean, spark)
 
 
 # Reports ---------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium import schemas
-from podium.functions.columns import parse_decimal, parse_whole
+from podium.functions.columns import missing_or_equal, parse_decimal, parse_whole
 from podium.operators.profile import (
     distinct_counts,
     missing_counts,
@@ -175,83 +175,68 @@ def entry_validation(raw: DataFrame) -> DataFrame:
     return with_validation(raw).where(F.size("reasons") > 0)
 
 
-def curation_invariants(c: Curation, clean: DataFrame, spark) -> DataFrame:
-    """One (invariant, holds) row per quality law of the curation stages.
+def stage_profile(df: DataFrame, columns: list[str]) -> dict:
+    """Row count and per-column NULL, NULL-or-'' and NULL-or-'NA' counts, in one pass."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(columns):
+        aggs += [
+            F.count_if(missing_or_equal(c, None)).alias(f"null{i}"),
+            F.count_if(missing_or_equal(c, "", types.get(c))).alias(f"empty{i}"),
+            F.count_if(missing_or_equal(c, "NA", types.get(c))).alias(f"sentinel{i}"),
+        ]
+    row = df.agg(*aggs).collect()[0]
+    return {
+        "rows": row["rows"],
+        "null": [row[f"null{i}"] for i in range(len(columns))],
+        "empty": [row[f"empty{i}"] for i in range(len(columns))],
+        "sentinel": [row[f"sentinel{i}"] for i in range(len(columns))],
+    }
 
-    Every check is a small aggregate; failures are reported as holds = false,
-    never raised.
-    """
-    def counts_equal(a: DataFrame, b: DataFrame, relation: str = "eq") -> DataFrame:
-        both = a.select(F.lit(1).alias("side")).unionByName(b.select(F.lit(2).alias("side")))
-        agg = both.agg(F.count_if(F.col("side") == 1).alias("a"), F.count_if(F.col("side") == 2).alias("b"))
-        return agg.select((F.col("a") == F.col("b")) if relation == "eq" else (F.col("a") <= F.col("b")))
 
-    def all_hold(pairs: DataFrame, predicate: F.Column) -> DataFrame:
-        return pairs.agg(F.coalesce(F.bool_and(predicate), F.lit(True)))
+def _within(value: float, low: float, high: float) -> bool:
+    """low <= value <= high, allowing for the rounding of a floating-point mean."""
+    slack = 1e-9 * max(1.0, abs(low), abs(high))
+    return low - slack <= value <= high + slack
 
-    def verdict(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("invariant"), F.col(df.columns[0]).cast("boolean").alias("holds"))
 
+def curation_invariants(c: Curation, clean: DataFrame, spark) -> DataFrame:
+    """One (invariant, holds) row per quality law of the curation stages.
+
+    Each stage is profiled once (one aggregation returning a single row), and
+    the laws are then evaluated on those few numbers. Failures are reported
+    as holds = false, never raised.
+    """
     cols = schemas.CURATED_COLUMNS
-    nulls = null_profile(c)
-    empties = empty_profile(c)
-    sentinels = sentinel_profile(c)
-    empty_ge = all_hold(
-        nulls.alias("n").join(empties.alias("e"), "stage"),
-        _and_all([F.col(f"e.{x}") >= F.col(f"n.{x}") for x in cols]),
-    )
-    sentinel_ge = all_hold(
-        nulls.where(F.col("stage") == "deduplicated").alias("n").join(sentinels.alias("s"), "stage"),
-        _and_all([F.col(f"s.{x}") >= F.col(f"n.{x}") for x in cols]),
-    )
-    medal_sides = (
-        medal_nulls_after_cleaning(c, clean)
-        .where(F.col("stage") == "clean")
-        .select(F.lit(1).alias("side"), F.col("medal_nulls").alias("n"))
-        .unionByName(sentinels.select(F.lit(2).alias("side"), F.col("Medal").alias("n")))
-    )
-    medal_match = medal_sides.agg(
-        F.coalesce(
-            F.max(F.when(F.col("side") == 1, F.col("n"))) == F.max(F.when(F.col("side") == 2, F.col("n"))),
-            F.lit(False),
-        )
-    )
-    profiles = distinct_profile(c, clean)
-    metric_cols = list(DISTINCT_PROFILE_COLUMNS)
-    distinct_equal = profiles.agg(
-        _and_all([F.count_distinct(F.col(m)) <= 1 for m in metric_cols] + [F.count(F.lit(1)) == 2])
-    )
-    stats = summarize(clean, ["Age", "Height", "Weight", "Year"])
-    range_ok = all_hold(stats, (F.col("min") <= F.col("mean")) & (F.col("mean") <= F.col("max")))
+    raw_rows = c.raw.count()
+    enriched_rows = c.enriched.count()
+    curated = stage_profile(c.curated, cols)
+    dedup = stage_profile(c.deduplicated, cols)
+    clean_medal_nulls = clean.agg(F.count_if(F.col("Medal").isNull())).collect()[0][0]
+    profiles = distinct_profile(c, clean).drop("stage").collect()
+    stats = summarize(clean, ["Age", "Height", "Weight", "Year"]).collect()
     by_event = reports.entries_by_event(clean)
     repart = reports.repartitioned_event_counts(spark, clean)
-    diff = by_event.exceptAll(repart).unionByName(repart.exceptAll(by_event))
-    repart_ok = diff.agg(F.count(F.lit(1)) == 0)
-    dup_after = duplicate_rows(c.deduplicated).agg(F.count(F.lit(1)) == 0)
-
-    checks = [
-        verdict("joined_equals_facts", counts_equal(c.enriched, c.raw)),
-        verdict("curated_equals_joined", counts_equal(c.curated, c.enriched)),
-        verdict("dedup_not_larger", counts_equal(c.deduplicated, c.curated, "le")),
-        verdict("no_duplicates_after_dedup", dup_after),
-        verdict("empty_ge_null", empty_ge),
-        verdict("sentinel_ge_null", sentinel_ge),
-        verdict("medal_nulls_match", medal_match),
-        verdict("distinct_profiles_equal", distinct_equal),
-        verdict("range_contains_mean", range_ok),
-        verdict("repartition_stable", repart_ok),
+    differences = by_event.exceptAll(repart).unionByName(repart.exceptAll(by_event)).limit(1).count()
+    leftover_duplicates = duplicate_rows(c.deduplicated).limit(1).count()
+
+    medal = cols.index("Medal")
+    verdicts = [
+        ("joined_equals_facts", enriched_rows == raw_rows),
+        ("curated_equals_joined", curated["rows"] == enriched_rows),
+        ("dedup_not_larger", dedup["rows"] <= curated["rows"]),
+        ("no_duplicates_after_dedup", leftover_duplicates == 0),
+        ("empty_ge_null", all(e >= n for p in (curated, dedup) for e, n in zip(p["empty"], p["null"]))),
+        ("sentinel_ge_null", all(s >= n for s, n in zip(dedup["sentinel"], dedup["null"]))),
+        ("medal_nulls_match", clean_medal_nulls == dedup["sentinel"][medal]),
+        ("distinct_profiles_equal", len(profiles) == 2 and tuple(profiles[0]) == tuple(profiles[1])),
+        (
+            "range_contains_mean",
+            all(r["mean"] is None or _within(r["mean"], r["min"], r["max"]) for r in stats),
+        ),
+        ("repartition_stable", differences == 0),
     ]
-    out = checks[0]
-    for part in checks[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _and_all(preds: list[F.Column]) -> F.Column:
-    out = F.lit(True)
-    for p in preds:
-        out = out & F.coalesce(p, F.lit(True))
-    return out
+    return spark.createDataFrame(verdicts, "invariant string, holds boolean")
 
 
 

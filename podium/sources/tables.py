@@ -64,6 +64,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin df over at least min_partitions (default: the cluster's parallelism).
+
+    A large table stored as a few big files (or one row group) scans in a
+    handful of tasks, which then run every narrow step before the first
+    shuffle. Spreading it lets all cores work; a scan that already has enough
+    splits, as any large table on a cluster does, is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
