@@ -27,35 +27,45 @@ def weighted_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Index of the nearest centre by Euclidean distance; ties go to the lower index."""
-    dists = [
-        sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(columns, centre)), F.lit(0.0))
-        for centre in centres
-    ]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i, d in enumerate(dists):
-        expr = F.when(d == best, F.lit(i)) if expr is None else expr.when(d == best, F.lit(i))
-    return expr
+    """Index of the nearest centre by Euclidean distance; ties go to the lower index.
+
+    Squared distances to every centre are computed once into an array; the
+    first position holding the minimum is the answer.
+    """
+    dists = []
+    for centre in centres:
+        terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(columns, centre)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        dists.append(total)
+    arr = F.array(*dists)
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
 def _lloyd_step(points: DataFrame, columns: Sequence[str], centres: list[list[float]]):
-    assigned = points.withColumn("cluster", nearest_centre(columns, centres))
-    rows = (
-        assigned.groupBy("cluster")
-        .agg(
-            F.sum("multiplicity").alias("members"),
-            *[(F.sum(F.col(c) * F.col("multiplicity")) / F.sum("multiplicity")).alias(c) for c in columns],
-        )
-        .collect()
-    )
-    stats = {r["cluster"]: r for r in rows}
-    new = []
-    members = []
+    """Assign points to their nearest centre and return the new centres and member counts.
+
+    One global aggregation computes, for every cluster, its weight and
+    weighted coordinate sums; each task sends a single row of 3k partial sums,
+    so there is no shuffle of points.
+    """
+    assigned = points.withColumn("__cluster", nearest_centre(columns, centres))
+    aggs = []
+    for i in range(len(centres)):
+        mine = F.col("__cluster") == i
+        aggs.append(F.sum(F.when(mine, F.col("multiplicity"))).alias(f"w{i}"))
+        aggs += [F.sum(F.when(mine, F.col(c) * F.col("multiplicity"))).alias(f"s{i}_{j}") for j, c in enumerate(columns)]
+    row = assigned.agg(*aggs).collect()[0]
+    new, members = [], []
     for i, old in enumerate(centres):
-        r = stats.get(i)
-        new.append([float(r[c]) for c in columns] if r else list(old))
-        members.append(int(r["members"]) if r else 0)
+        weight = row[f"w{i}"]
+        if weight:
+            new.append([row[f"s{i}_{j}"] / weight for j in range(len(columns))])
+            members.append(int(weight))
+        else:
+            new.append(list(old))
+            members.append(0)
     return new, members
 
 
@@ -79,7 +89,10 @@ def kmeans(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    points = weighted_points(df, columns).checkpoint(eager=True)
+    # Checkpointing cuts the lineage back to the input; the persisted copy keeps
+    # the Lloyd steps in memory (recomputed from the checkpoint if an executor
+    # is lost).
+    points = weighted_points(df, columns).checkpoint(eager=True).persist()
     distinct = points.limit(k).count()
     if distinct == 0:
         return [], []
@@ -87,12 +100,15 @@ def kmeans(
     model = KMeans(k=min(k, distinct), seed=seed, weightCol="multiplicity", maxIter=50, tol=1e-6).fit(features)
     centres = sorted([float(v) for v in c] for c in model.clusterCenters())
     members: list[int] = []
-    for _ in range(max_iter):
-        new, members = _lloyd_step(points, columns, centres)
-        if _close(new, centres, tolerance):
+    try:
+        for _ in range(max_iter):
+            new, members = _lloyd_step(points, columns, centres)
+            if _close(new, centres, tolerance):
+                centres = new
+                break
             centres = new
-            break
-        centres = new
+    finally:
+        points.unpersist()
     return centres, members
 
 

@@ -96,7 +96,7 @@ def medal_model_pipeline():
             OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
             Imputer(inputCols=MODEL_NUMBERS, outputCols=filled, strategy="mean"),
             VectorAssembler(inputCols=onehot + filled + flags, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
     )
 
