@@ -415,3 +415,11 @@ def medal_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_measure_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean entries with missing Height and Weight filled from their group's model."""
     return analysis.missing_measure_imputation(stored_clean(spark, source_dir))
+
+
+def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-empty partitions and rows of the clean table spread over four partitions."""
+    from podium.operators.profile import partition_profile as profile
+    from podium.sources.tables import redistribute
+
+    return profile(redistribute(stored_clean(spark, source_dir), 4))

@@ -3,6 +3,8 @@ gaps, validation with quarantine, and invariants with pass/fail verdicts."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -208,17 +210,28 @@ def curation_invariants(c: Curation, clean: DataFrame, spark) -> DataFrame:
     as holds = false, never raised.
     """
     cols = schemas.CURATED_COLUMNS
-    raw_rows = c.raw.count()
-    enriched_rows = c.enriched.count()
-    curated = stage_profile(c.curated, cols)
-    dedup = stage_profile(c.deduplicated, cols)
-    clean_medal_nulls = clean.agg(F.count_if(F.col("Medal").isNull())).collect()[0][0]
-    profiles = distinct_profile(c, clean).drop("stage").collect()
-    stats = summarize(clean, ["Age", "Height", "Weight", "Year"]).collect()
     by_event = reports.entries_by_event(clean)
     repart = reports.repartitioned_event_counts(spark, clean)
-    differences = by_event.exceptAll(repart).unionByName(repart.exceptAll(by_event)).limit(1).count()
-    leftover_duplicates = duplicate_rows(c.deduplicated).limit(1).count()
+    # The checks are independent one-row aggregations: submit them together so
+    # small jobs overlap instead of queueing one after another.
+    work = {
+        "raw_rows": lambda: c.raw.count(),
+        "enriched_rows": lambda: c.enriched.count(),
+        "curated": lambda: stage_profile(c.curated, cols),
+        "dedup": lambda: stage_profile(c.deduplicated, cols),
+        "clean_medal_nulls": lambda: clean.agg(F.count_if(F.col("Medal").isNull())).collect()[0][0],
+        "profiles": lambda: distinct_profile(c, clean).drop("stage").collect(),
+        "stats": lambda: summarize(clean, ["Age", "Height", "Weight", "Year"]).collect(),
+        "differences": lambda: by_event.exceptAll(repart).unionByName(repart.exceptAll(by_event)).limit(1).count(),
+        "leftover_duplicates": lambda: duplicate_rows(c.deduplicated).limit(1).count(),
+    }
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        got = {name: f.result() for name, f in futures.items()}
+    raw_rows, enriched_rows = got["raw_rows"], got["enriched_rows"]
+    curated, dedup = got["curated"], got["dedup"]
+    clean_medal_nulls, profiles, stats = got["clean_medal_nulls"], got["profiles"], got["stats"]
+    differences, leftover_duplicates = got["differences"], got["leftover_duplicates"]
 
     medal = cols.index("Medal")
     verdicts = [

@@ -1,0 +1 @@
+SELECT CAST(LEAST(4, COUNT(*)) AS BIGINT) AS partitions, COUNT(*) AS rows FROM clean_entries

@@ -11,7 +11,7 @@ from podium.plans.curation import curate_source
 from podium.plans.job import STEPS, STORED_TABLES, clean_stored_table, run_curation, table_paths
 from podium.sources.tables import read_csv, save_table, update_table, write_csv
 from tests.conftest import data_dir
-from tests.oracle import as_multiset
+from tests.expected_sql import as_multiset
 
 
 def _contents(spark, paths):
