@@ -423,3 +423,8 @@ def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     from podium.sources.tables import redistribute
 
     return profile(redistribute(stored_clean(spark, source_dir), 4))
+
+
+def athlete_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Athlete IDs recorded under several names or sexes in the clean table."""
+    return quality.athlete_identity_conflicts(stored_clean(spark, source_dir))

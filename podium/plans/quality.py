@@ -272,3 +272,20 @@ def read_valid(spark, path: str) -> DataFrame:
     """Rows of a validated store that broke no rule, raw columns unchanged."""
     df = spark.read.parquet(path)
     return df.where(F.col("outcome") == "valid").drop("outcome", "reasons")
+
+
+def athlete_identity_conflicts(clean: DataFrame) -> DataFrame:
+    """Athlete IDs recorded under several names or sexes.
+
+    One row per non-NULL ID with two or more distinct non-NULL Names or Sexes:
+    the counts, the alphabetically first and last Name (a bounded summary
+    rather than the full list) and the number of entries.
+    """
+    out = clean.where(F.col("ID").isNotNull()).groupBy("ID").agg(
+        F.count_distinct(F.col("Name")).alias("names"),
+        F.count_distinct(F.col("Sex")).alias("sexes"),
+        F.min("Name").alias("first_name"),
+        F.max("Name").alias("last_name"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    return out.where((F.col("names") > 1) | (F.col("sexes") > 1))
