@@ -43,26 +43,57 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+def _partial_sums(columns: Sequence[str], centres: list[list[float]]):
+    """Per-partition function: nearest centre of each point, then per-cluster
+    weight and weighted coordinate sums (at most k rows per partition)."""
+    import numpy as np
+    import pandas as pd
+
+    cx = np.asarray(centres, dtype="float64")
+    names = ["weight"] + [f"sum_{j}" for j in range(len(columns))]
+
+    def run(batches):
+        totals = np.zeros((len(centres), 1 + len(columns)))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            xy = pdf[list(columns)].to_numpy(dtype="float64")
+            w = pdf["multiplicity"].to_numpy(dtype="float64")
+            # Same arithmetic as nearest_centre: sum of squared differences,
+            # first minimum wins.
+            d = ((xy[:, None, :] - cx[None, :, :]) * (xy[:, None, :] - cx[None, :, :])).sum(axis=2)
+            nearest = d.argmin(axis=1)
+            np.add.at(totals[:, 0], nearest, w)
+            for j in range(len(columns)):
+                np.add.at(totals[:, 1 + j], nearest, w * xy[:, j])
+        out = pd.DataFrame(totals, columns=names)
+        out.insert(0, "cluster", np.arange(len(centres), dtype="int32"))
+        yield out[out["weight"] > 0]
+
+    schema = "cluster int, " + ", ".join(f"{n} double" for n in names)
+    return run, schema
+
+
 def _lloyd_step(points: DataFrame, columns: Sequence[str], centres: list[list[float]]):
-    """Assign points to their nearest centre and return the new centres and member counts.
+    """Assign points to their nearest centre; return the new centres and member counts.
 
-    One global aggregation computes, for every cluster, its weight and
-    weighted coordinate sums; each task sends a single row of 3k partial sums,
-    so there is no shuffle of points.
+    Each partition assigns its points with numpy and emits one row of sums
+    per cluster; the only shuffle carries at most k rows per partition.
     """
-    assigned = points.withColumn("__cluster", nearest_centre(columns, centres))
-    aggs = []
-    for i in range(len(centres)):
-        mine = F.col("__cluster") == i
-        aggs.append(F.sum(F.when(mine, F.col("multiplicity"))).alias(f"w{i}"))
-        aggs += [F.sum(F.when(mine, F.col(c) * F.col("multiplicity"))).alias(f"s{i}_{j}") for j, c in enumerate(columns)]
-    row = assigned.agg(*aggs).collect()[0]
+    run, schema = _partial_sums(columns, centres)
+    sums = points.select(*columns, "multiplicity").mapInPandas(run, schema)
+    rows = {
+        r["cluster"]: r
+        for r in sums.groupBy("cluster")
+        .agg(F.sum("weight").alias("weight"), *[F.sum(f"sum_{j}").alias(f"sum_{j}") for j in range(len(columns))])
+        .collect()
+    }
     new, members = [], []
     for i, old in enumerate(centres):
-        weight = row[f"w{i}"]
-        if weight:
-            new.append([row[f"s{i}_{j}"] / weight for j in range(len(columns))])
-            members.append(int(weight))
+        r = rows.get(i)
+        if r is not None and r["weight"]:
+            new.append([r[f"sum_{j}"] / r["weight"] for j in range(len(columns))])
+            members.append(int(r["weight"]))
         else:
             new.append(list(old))
             members.append(0)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.functions.columns import composite_key as composite_key_expr
+from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
 from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import run_curation, stored_clean, stored_row_counts, stored_stages
-from podium.sources.tables import save_table, scratch_path, write_csv, read_csv
+from podium.sources.tables import read_csv, redistribute, scratch_path, write_csv
 
 DEFAULT_ATHLETE_ID = 704
 
@@ -140,9 +141,7 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name, type, position and non-NULL count of each clean column."""
-    from podium.operators.profile import column_report as report
-
-    return report(stored_clean(spark, source_dir))
+    return profile.column_report(stored_clean(spark, source_dir))
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,9 +171,7 @@ def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog++ cardinalities of the 14 profiled columns of clean."""
-    from podium.operators.profile import approx_distinct_counts
-
-    est = approx_distinct_counts(stored_clean(spark, source_dir), quality.DISTINCT_PROFILE_COLUMNS)
+    est = profile.approx_distinct_counts(stored_clean(spark, source_dir), quality.DISTINCT_PROFILE_COLUMNS)
     return est.select(F.lit("clean").alias("stage"), *est.columns)
 
 
@@ -185,9 +182,7 @@ def range_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of each numeric clean column."""
-    from podium.operators.profile import summarize
-
-    return summarize(stored_clean(spark, source_dir))
+    return profile.summarize(stored_clean(spark, source_dir))
 
 
 def host_city_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,10 +414,7 @@ def missing_measure_imputation(spark: SparkSession, source_dir: str) -> DataFram
 
 def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Non-empty partitions and rows of the clean table spread over four partitions."""
-    from podium.operators.profile import partition_profile as profile
-    from podium.sources.tables import redistribute
-
-    return profile(redistribute(stored_clean(spark, source_dir), 4))
+    return profile.partition_profile(redistribute(stored_clean(spark, source_dir), 4))
 
 
 def athlete_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
