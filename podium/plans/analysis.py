@@ -231,3 +231,58 @@ def missing_measure_imputation(
         }
     )
     return out.select(*clean.columns, "height_filled", "weight_filled", "height_source", "weight_source")
+
+
+def medal_propensity_calibration(clean: DataFrame, buckets: int = 10, test_share: float = 0.2, seed: int = 11) -> DataFrame:
+    """Calibration of the medal model on held-out athletes.
+
+    The held-out entries are split into `buckets` groups of about equal size
+    by predicted probability (approximate quantiles); per group: entries,
+    mean predicted probability and observed medal rate.
+    """
+    from pyspark.ml.feature import QuantileDiscretizer
+
+    _, scored = medal_propensity_model(clean, test_share, seed)
+    test = scored.where(F.col("split") == "test")
+    binned = QuantileDiscretizer(
+        numBuckets=buckets, inputCol="medal_probability", outputCol="bucket", relativeError=0.001
+    ).fit(test).transform(test)
+    return binned.groupBy(F.col("bucket").cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.avg("medal_probability").alias("mean_predicted"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
+def imputation_accuracy(clean: DataFrame, test_share: float = 0.2, seed: int = 3) -> DataFrame:
+    """Held-out error of the Height imputation per (Sex, Sport).
+
+    Heights of a held-out share of athletes are hidden and imputed from the
+    rest; per group: n held-out entries, the mean absolute error of the
+    imputation and of the group's mean Height on the remaining rows.
+    """
+    # A row id, fixed by checkpointing, matches each hidden value to its imputation.
+    known = (
+        held_out(clean.where(F.col("Height").isNotNull()), test_share, seed)
+        .withColumn("__row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    train_rows = known.where(F.col("split") == "train")
+    masked = known.withColumn(
+        "Height", F.when(F.col("split") == "test", F.lit(None).cast("int")).otherwise(F.col("Height"))
+    )
+    filled = missing_measure_imputation(masked.drop("split"))
+    truth = known.where(F.col("split") == "test").select("__row", F.col("Height").alias("true_height"))
+    joined = filled.join(truth, "__row").select("Sex", "Sport", "height_filled", "true_height")
+    baseline = checked_broadcast(
+        train_rows.groupBy("Sex", "Sport").agg(F.avg("Height").alias("group_mean"))
+        .withColumnRenamed("Sex", "__sex").withColumnRenamed("Sport", "__sport")
+    )
+    scored = joined.join(
+        baseline, F.col("Sex").eqNullSafe(F.col("__sex")) & F.col("Sport").eqNullSafe(F.col("__sport")), "left"
+    )
+    return scored.groupBy("Sex", "Sport").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("height_filled") - F.col("true_height"))).alias("mae_imputed"),
+        F.avg(F.abs(F.col("group_mean") - F.col("true_height"))).alias("mae_group_mean"),
+    )

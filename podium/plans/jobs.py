@@ -420,3 +420,13 @@ def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def athlete_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Athlete IDs recorded under several names or sexes in the clean table."""
     return quality.athlete_identity_conflicts(stored_clean(spark, source_dir))
+
+
+def medal_propensity_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against observed medal rates per decile of held-out predictions."""
+    return analysis.medal_propensity_calibration(stored_clean(spark, source_dir))
+
+
+def imputation_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out error of the height imputation per sex and sport, with a group-mean baseline."""
+    return analysis.imputation_accuracy(stored_clean(spark, source_dir))

@@ -202,3 +202,22 @@ def test_imputation_fills_every_row_and_keeps_observed(clean):
         F.count_if(F.col("Height").isNotNull() & (F.col("height_filled") != F.col("Height"))).alias("changed"),
     ).collect()[0]
     assert row.n == clean.count() and row.h_missing == 0 and row.changed == 0
+
+
+def test_calibration_deciles(clean):
+    out = analysis.medal_propensity_calibration(clean).orderBy("bucket").collect()
+    _, scored = analysis.medal_propensity_model(clean)
+    test_rows = scored.where("split = 'test'").count()
+    assert sum(r.entries for r in out) == test_rows
+    assert [r.bucket for r in out] == sorted(r.bucket for r in out)
+    assert all(0.0 <= r.observed_rate <= 1.0 and 0.0 <= r.mean_predicted <= 1.0 for r in out)
+    means = [r.mean_predicted for r in out]
+    assert means == sorted(means)
+
+
+def test_imputation_accuracy_beats_group_mean_overall(clean):
+    rows = analysis.imputation_accuracy(clean).collect()
+    n = sum(r.n for r in rows)
+    imputed = sum(r.n * r.mae_imputed for r in rows) / n
+    baseline = sum(r.n * r.mae_group_mean for r in rows if r.mae_group_mean is not None) / n
+    assert n > 100 and imputed < baseline
