@@ -132,13 +132,12 @@ def unmatched_lookup_keys(
     """Raw NOC and City values that find no lookup row, with the entries affected."""
 
     def misses(lookup_name: str, key: str, dim: DataFrame) -> DataFrame:
+        # Count facts per key first (partial aggregation, one row per key per
+        # task), so the anti join sees each distinct key once however hot it is.
+        per_key = raw.groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
         keys = checked_broadcast(dim.select(key).distinct(), max_broadcast_rows)
-        return (
-            raw.select(key)
-            .join(keys, key, "left_anti")
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("fact_rows"))
-            .select(F.lit(lookup_name).alias("lookup"), F.col(key).alias("key_value"), "fact_rows")
+        return per_key.join(keys, key, "left_anti").select(
+            F.lit(lookup_name).alias("lookup"), F.col(key).alias("key_value"), "fact_rows"
         )
 
     return misses("noc_regions", "NOC", regions).unionByName(misses("host_cities", "City", host_dim))
