@@ -16,8 +16,8 @@ from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
 from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
-from podium.plans.job import run_curation, stored_clean, stored_row_counts, stored_stages
-from podium.sources.tables import read_csv, redistribute, scratch_path, write_csv
+from podium.plans.job import clean_stored_table, run_curation, stored_clean, stored_row_counts, stored_stages
+from podium.sources.tables import read_csv, redistribute, save_table, scratch_path, write_csv
 
 DEFAULT_ATHLETE_ID = 704
 
@@ -69,8 +69,9 @@ def athlete_curation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_sentinel_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the curated table, clean its sentinels in place and read it back."""
-    paths = run_curation(spark, source_dir, scratch_path(spark, "curation"), stop_after="clean_curated")
-    return spark.read.parquet(paths["curated"])
+    path = scratch_path(spark, "curated")
+    save_table(curate_source(spark, source_dir).curated, path)
+    return clean_stored_table(spark, path)
 
 
 def curation_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,3 +431,8 @@ def medal_propensity_calibration(spark: SparkSession, source_dir: str) -> DataFr
 def imputation_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out error of the height imputation per sex and sport, with a group-mean baseline."""
     return analysis.imputation_accuracy(stored_clean(spark, source_dir))
+
+
+def medal_trend_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's share of a year's medals and its change since its previous medal year."""
+    return reports.medal_trend_by_region(stored_clean(spark, source_dir))

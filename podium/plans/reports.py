@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.operators.aggregate import (
@@ -288,3 +288,26 @@ def measure_quantiles_by_sex(clean: DataFrame, accuracy: int = 10_000) -> DataFr
     """Approximate quartiles (p25, p50, p75) and exact n of each measure per Sex."""
     long = unpivot_measures(clean, MEASURES, ["Sex"])
     return quantiles_by(long, "value", ["measure", "Sex"], {"p25": 0.25, "p50": 0.5, "p75": 0.75}, accuracy)
+
+
+def medal_trend_by_region(clean: DataFrame) -> DataFrame:
+    """Each region's share of the year's medal rows and its change since the
+    region's previous medal year.
+
+    Medal rows are first counted per (Region, Year), so the window functions
+    run over one row per region and year, never over entries. Rows without a
+    Year are left out; a NULL Region is a region of its own.
+    """
+    per_year = (
+        where_present(where_present(clean, "Medal"), "Year")
+        .groupBy("Region", "Year")
+        .agg(F.count(F.lit(1)).alias("medals"))
+    )
+    year_total = F.sum("medals").over(Window.partitionBy("Year"))
+    shares = per_year.withColumn("share", F.col("medals") / year_total)
+    previous = F.lag("share").over(Window.partitionBy("Region").orderBy("Year"))
+    out = shares.withColumn("previous_share", previous).withColumn(
+        "share_change", F.col("share") - F.col("previous_share")
+    )
+    return sort_by(out.select("Region", "Year", "medals", "share", "previous_share", "share_change"),
+                   [("Year", "asc")], ["Region"])

@@ -67,3 +67,10 @@ def test_no_python_in_reports(spark):
                reports.female_share_by_year, quality.range_profile):
         text = plan(fn(clean))
         assert "Python" not in text, fn.__name__
+
+
+def test_dedup_pre_aggregates_before_its_shuffle(stages):
+    text = plan(stages.deduplicated)
+    exchange = text.index("Exchange hashpartitioning(ID")
+    # A partial aggregate sits below (after, in the printed tree) the exchange.
+    assert "HashAggregate" in text[exchange:]
