@@ -151,3 +151,19 @@ def stored_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean table of source_dir, from the stored deduplicated table."""
     _, dedup_path = _stored_paths(spark, source_dir)
     return clean_sentinels(spark.read.parquet(dedup_path))
+
+
+def read_stored_curation(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables a completed `run_curation` stored under root.
+
+    After the job, the stored curated and deduplicated tables are already
+    cleaned, so 'clean' and 'curated_clean' read them directly; scheduled
+    reports can run on these instead of curating again.
+    """
+    paths = table_paths(root)
+    return {
+        "host_dimension": spark.read.parquet(paths["host_dimension"]),
+        "enriched": spark.read.parquet(paths["enriched"]),
+        "curated_clean": spark.read.parquet(paths["curated"]),
+        "clean": spark.read.parquet(paths["deduplicated"]),
+    }

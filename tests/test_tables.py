@@ -125,3 +125,16 @@ def test_validation_store_splits_every_row(spark, scratch):
     assert valid.columns == raw.columns
     assert as_multiset(valid.collect()) == as_multiset(raw.exceptAll(quarantined.drop("reasons")).collect())
     assert SparkSession.getActiveSession() is not None
+
+
+def test_reports_can_read_the_job_output(spark, scratch):
+    from podium.plans import reports
+    from podium.plans.job import read_stored_curation
+
+    folder = data_dir("sf0.001")
+    run_curation(spark, folder, scratch)
+    stored = read_stored_curation(spark, scratch)
+    c = curate_source(spark, folder)
+    assert as_multiset(stored["clean"].collect()) == as_multiset(c.clean.collect())
+    assert as_multiset(reports.medals_by_team(stored["clean"]).collect()) == as_multiset(
+        reports.medals_by_team(c.clean).collect())
