@@ -53,6 +53,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
 
 
+def scan(spark: SparkSession, name: str) -> DataFrame:
+    """All rows and columns of a table: a catalog name, or a Parquet path (containing '/')."""
+    return spark.read.parquet(name) if "/" in name else spark.table(name)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; with a schema, columns come in its order and types."""
     reader = spark.read
