@@ -150,16 +150,22 @@ def measure_models(clean: DataFrame, levels: list[list[str]]) -> dict[str, DataF
 
     For each group: n (rows with both measures), means, the covariance and
     variances over those rows, and the mean of each measure over all rows
-    where it is present.
+    where it is present. The levels must be the prefixes of the first one
+    (most specific first, ending with no keys): they are computed together
+    as one rollup, in a single pass over the rows, and the small result is
+    checkpointed so each level reads it without recomputing.
     """
+    finest = levels[0]
+    if [lvl for lvl in levels] != [finest[:i] for i in range(len(finest), -1, -1)]:
+        raise ValueError("levels must be the prefixes of the first level, longest first")
     base = clean.withColumn("era", _era(F.col("Year"))).withColumns(
         {"h": F.col("Height").cast("double"), "w": F.col("Weight").cast("double")}
     )
     both = F.col("h").isNotNull() & F.col("w").isNotNull()
-    out = {}
-    for keys in levels:
-        name = "_".join(keys) or "all"
-        out[name] = base.groupBy(*keys).agg(
+    rolled = (
+        base.rollup(*finest)
+        .agg(
+            F.grouping_id().alias("__level"),
             F.count_if(both).alias("n"),
             F.avg(F.when(both, F.col("h"))).alias("mh"),
             F.avg(F.when(both, F.col("w"))).alias("mw"),
@@ -169,6 +175,16 @@ def measure_models(clean: DataFrame, levels: list[list[str]]) -> dict[str, DataF
             F.avg("h").alias("ah"),
             F.avg("w").alias("aw"),
         )
+        .checkpoint(eager=True)
+    )
+    out = {}
+    for keys in levels:
+        # grouping_id sets one bit per rolled-up key, the last key lowest.
+        level_id = (1 << (len(finest) - len(keys))) - 1
+        name = "_".join(keys) or "all"
+        out[name] = rolled.where(F.col("__level") == level_id).select(
+            *keys, "n", "mh", "mw", "chw", "vh", "vw", "ah", "aw"
+        )
     return out
 
 

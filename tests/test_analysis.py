@@ -221,3 +221,27 @@ def test_imputation_accuracy_beats_group_mean_overall(clean):
     imputed = sum(r.n * r.mae_imputed for r in rows) / n
     baseline = sum(r.n * r.mae_group_mean for r in rows if r.mae_group_mean is not None) / n
     assert n > 100 and imputed < baseline
+
+
+def test_rollup_levels_equal_plain_group_bys(spark):
+    from podium.plans.job import stored_clean
+    from tests.expected_sql import as_multiset
+
+    clean = stored_clean(spark, data_dir("odd"))
+    models = analysis.measure_models(clean, analysis.IMPUTATION_LEVELS)
+    base = clean.withColumn("era", (F.floor(F.col("Year") / 20) * 20).cast("int")).withColumns(
+        {"h": F.col("Height").cast("double"), "w": F.col("Weight").cast("double")})
+    both = F.col("h").isNotNull() & F.col("w").isNotNull()
+    for keys in analysis.IMPUTATION_LEVELS:
+        direct = base.groupBy(*keys).agg(
+            F.count_if(both).alias("n"),
+            F.avg(F.when(both, F.col("h"))).alias("mh"),
+            F.avg(F.when(both, F.col("w"))).alias("mw"),
+            F.covar_samp(F.when(both, F.col("h")), F.when(both, F.col("w"))).alias("chw"),
+            F.var_samp(F.when(both, F.col("h"))).alias("vh"),
+            F.var_samp(F.when(both, F.col("w"))).alias("vw"),
+            F.avg("h").alias("ah"),
+            F.avg("w").alias("aw"),
+        )
+        name = "_".join(keys) or "all"
+        assert as_multiset(models[name].collect()) == as_multiset(direct.collect()), name
