@@ -126,14 +126,24 @@ def kmeans(
     points = weighted_points(df, columns).checkpoint(eager=True).persist()
     distinct = points.limit(k).count()
     if distinct == 0:
+        points.unpersist()
         return [], []
     features = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
     model = KMeans(k=min(k, distinct), seed=seed, weightCol="multiplicity", maxIter=50, tol=1e-6).fit(features)
     centres = sorted([float(v) for v in c] for c in model.clusterCenters())
+    target = min(k, points.limit(k).count())
     members: list[int] = []
     try:
         for _ in range(max_iter):
+            while len(centres) < target:
+                centres.append(_farthest_point(points, columns, centres))
             new, members = _lloyd_step(points, columns, centres)
+            empty = [i for i, m in enumerate(members) if m == 0]
+            if empty:
+                # Re-seed an empty cluster at the point farthest from its centre.
+                new = [c for i, c in enumerate(new) if i not in empty]
+                centres = new
+                continue
             if _close(new, centres, tolerance):
                 centres = new
                 break
@@ -143,6 +153,20 @@ def kmeans(
     return centres, members
 
 
+def _farthest_point(points: DataFrame, columns: Sequence[str], centres: list[list[float]]) -> list[float]:
+    """The point whose distance to its nearest centre is largest (first such point in order)."""
+    if not centres:
+        row = points.orderBy(*columns).first()
+        return [float(row[c]) for c in columns]
+    dists = [
+        sum(((F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(columns, centre)), F.lit(0.0))
+        for centre in centres
+    ]
+    nearest = F.array_min(F.array(*dists))
+    row = points.orderBy(nearest.desc(), *columns).first()
+    return [float(row[c]) for c in columns]
+
+
 def kmeans_table(df: DataFrame, columns: Sequence[str], k: int, seed: int = 7) -> DataFrame:
     """kmeans as a DataFrame: (cluster, <columns>..., members)."""
     centres, members = kmeans(df, columns, k, seed)

@@ -245,3 +245,14 @@ def test_rollup_levels_equal_plain_group_bys(spark):
         )
         name = "_".join(keys) or "all"
         assert as_multiset(models[name].collect()) == as_multiset(direct.collect()), name
+
+
+def test_exactly_k_distinct_points_fill_every_cluster(spark):
+    # Eight made-up physiques, some repeated: every cluster must hold one of them.
+    pts = [(150 + 10 * i, 50.0 + 7 * i) for i in range(8)]
+    rows = [p for i, p in enumerate(pts) for _ in range(i + 1)]
+    df = spark.createDataFrame(rows, "Height int, Weight double")
+    out = analysis.physique_clusters(df, 8).collect()
+    assert len(out) == 8 and all(r.members > 0 for r in out)
+    assert sorted((r.height, r.weight, r.members) for r in out) == sorted(
+        (float(h), w, i + 1) for i, (h, w) in enumerate(pts))
