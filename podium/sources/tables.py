@@ -146,9 +146,19 @@ def update_table(
     the old row; statements apply in order; a NULL predicate leaves the row
     alone. All statements are fused into one rewrite: the result is
     checkpointed to the shared folder (cutting its lineage to the old files)
-    and then written over the table.
+    and then written over the table. When no row matches any predicate, the
+    table is left as it is.
     """
     current = spark.read.parquet(path)
+    predicates = [where for _, where in updates]
+    if updates and all(p is not None for p in predicates):
+        touched = predicates[0]
+        for p in predicates[1:]:
+            touched = touched | p
+        # Nothing to change (for example a rerun): skip the rewrite. The filter
+        # reaches the Parquet scan, so row groups that cannot match are skipped.
+        if current.where(touched).limit(1).count() == 0:
+            return current
     updated = current
     for assignments, where in updates:
         cond = F.lit(True) if where is None else where

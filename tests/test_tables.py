@@ -138,3 +138,11 @@ def test_reports_can_read_the_job_output(spark, scratch):
     assert as_multiset(stored["clean"].collect()) == as_multiset(c.clean.collect())
     assert as_multiset(reports.medals_by_team(stored["clean"]).collect()) == as_multiset(
         reports.medals_by_team(c.clean).collect())
+
+
+def test_update_without_matches_leaves_files_alone(spark, scratch):
+    path = f"{scratch}/t"
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(path)
+    before = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+    update_table(spark, path, [({"v": F.lit("z")}, F.col("v") == "NA")])
+    assert sorted(f for f in os.listdir(path) if f.endswith(".parquet")) == before
