@@ -203,7 +203,7 @@ def entry_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, _, _ = read_inputs(spark, source_dir)
     path = scratch_path(spark, "validation")
     quality.store_validated(raw, path)
-    return quality.read_quarantine(spark, path)
+    return quality.read_quarantine(spark, path, raw.schema)
 
 
 def curation_invariants(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium import schemas
 from podium.functions.columns import missing_or_equal, parse_decimal, parse_whole
@@ -261,15 +262,23 @@ def store_validated(raw: DataFrame, path: str) -> None:
     validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
-def read_quarantine(spark, path: str) -> DataFrame:
+def validated_schema(raw_schema: T.StructType) -> T.StructType:
+    """Schema of a validated store: the raw columns, reasons and the outcome partition."""
+    return T.StructType(
+        list(raw_schema.fields)
+        + [T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("outcome", T.StringType())]
+    )
+
+
+def read_quarantine(spark, path: str, raw_schema: T.StructType) -> DataFrame:
     """Quarantined rows (raw columns and reasons) of a validated store."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(validated_schema(raw_schema)).parquet(path)
     return df.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
-def read_valid(spark, path: str) -> DataFrame:
+def read_valid(spark, path: str, raw_schema: T.StructType) -> DataFrame:
     """Rows of a validated store that broke no rule, raw columns unchanged."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(validated_schema(raw_schema)).parquet(path)
     return df.where(F.col("outcome") == "valid").drop("outcome", "reasons")
 
 

@@ -119,8 +119,8 @@ def test_validation_store_splits_every_row(spark, scratch):
 
     raw, _, _ = read_inputs(spark, data_dir("odd"))
     quality.store_validated(raw, scratch + "/v")
-    valid = quality.read_valid(spark, scratch + "/v")
-    quarantined = quality.read_quarantine(spark, scratch + "/v")
+    valid = quality.read_valid(spark, scratch + "/v", raw.schema)
+    quarantined = quality.read_quarantine(spark, scratch + "/v", raw.schema)
     assert valid.count() + quarantined.count() == raw.count()
     assert valid.columns == raw.columns
     assert as_multiset(valid.collect()) == as_multiset(raw.exceptAll(quarantined.drop("reasons")).collect())
@@ -146,3 +146,12 @@ def test_update_without_matches_leaves_files_alone(spark, scratch):
     before = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
     update_table(spark, path, [({"v": F.lit("z")}, F.col("v") == "NA")])
     assert sorted(f for f in os.listdir(path) if f.endswith(".parquet")) == before
+
+
+def test_validation_of_an_empty_feed(spark, scratch):
+    from podium.plans import quality
+
+    raw = spark.createDataFrame([], schemas.ATHLETE_EVENTS)
+    quality.store_validated(raw, scratch + "/v")
+    assert quality.read_quarantine(spark, scratch + "/v", raw.schema).count() == 0
+    assert quality.read_valid(spark, scratch + "/v", raw.schema).columns == raw.columns
