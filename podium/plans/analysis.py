@@ -116,7 +116,14 @@ def medal_propensity_model(clean: DataFrame, test_share: float = 0.2, seed: int
     from pyspark.ml.functions import vector_to_array
 
     frame = held_out(_model_frame(clean), test_share, seed)
-    model = medal_model_pipeline().fit(frame.where(F.col("split") == "train"))
+    # The fit makes several passes (indexing, imputation, every optimizer
+    # iteration); keep its input in memory for them. A lost block is simply
+    # recomputed from the stored table.
+    train = frame.where(F.col("split") == "train").persist()
+    try:
+        model = medal_model_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(frame).withColumn(
         "medal_probability", vector_to_array(F.col("probability"))[1]
     )
