@@ -144,10 +144,10 @@ def update_table(
     Each statement is (assignments, where): columns set to new values on rows
     where the predicate is true. Within a statement every assignment reads
     the old row; statements apply in order; a NULL predicate leaves the row
-    alone. All statements are fused into one rewrite: the result is
-    checkpointed to the shared folder (cutting its lineage to the old files)
-    and then written over the table. When no row matches any predicate, the
-    table is left as it is.
+    alone. All statements are fused into one rewrite: the result is staged as
+    Parquet in the shared folder (cutting its lineage to the old files), then
+    copied over the table, and the staging folder is removed. When no row
+    matches any predicate, the table is left as it is.
     """
     current = spark.read.parquet(path)
     predicates = [where for _, where in updates]
@@ -168,10 +168,22 @@ def update_table(
                 for c in updated.columns
             ]
         )
-    updated.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    # Stage the new version as Parquet in a folder made for this call, so the
+    # table's own files are no longer being read when it is overwritten.
+    staging = scratch_path(spark, "update-staging")
+    updated.write.parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    _remove_own_folder(spark, staging)
     return spark.read.parquet(path)
 
 
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder this library created in the same call (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
     """Register DataFrames as session views under the given names and run SQL."""
     for name, df in views.items():
