@@ -436,3 +436,8 @@ def imputation_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 def medal_trend_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's share of a year's medals and its change since its previous medal year."""
     return reports.medal_trend_by_region(stored_clean(spark, source_dir))
+
+
+def medals_per_athlete_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Athletes per number of medal rows won, per sex and season."""
+    return reports.medals_per_athlete_distribution(stored_clean(spark, source_dir))

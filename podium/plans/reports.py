@@ -311,3 +311,19 @@ def medal_trend_by_region(clean: DataFrame) -> DataFrame:
     )
     return sort_by(out.select("Region", "Year", "medals", "share", "previous_share", "share_change"),
                    [("Year", "asc")], ["Region"])
+
+
+def medals_per_athlete_distribution(clean: DataFrame) -> DataFrame:
+    """How many athletes won 0, 1, 2, ... medal rows, per Sex and Season.
+
+    Medal rows are first counted per (ID, Sex, Season) for non-NULL IDs, then
+    athletes are counted per (Sex, Season, medals). Both steps aggregate on
+    the map side before they shuffle.
+    """
+    per_athlete = (
+        where_present(clean, "ID")
+        .groupBy("ID", "Sex", "Season")
+        .agg(F.count(F.col("Medal")).alias("medals"))
+    )
+    out = per_athlete.groupBy("Sex", "Season", "medals").agg(F.count(F.lit(1)).alias("athletes"))
+    return sort_by(out, [("medals", "asc")], ["Sex", "Season"])
