@@ -441,3 +441,8 @@ def medal_trend_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def medals_per_athlete_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Athletes per number of medal rows won, per sex and season."""
     return reports.medals_per_athlete_distribution(stored_clean(spark, source_dir))
+
+
+def repeat_medalists_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sport, athletes with medals at two or more Games and their medal-year span."""
+    return reports.repeat_medalists_by_sport(stored_clean(spark, source_dir))

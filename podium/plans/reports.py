@@ -327,3 +327,27 @@ def medals_per_athlete_distribution(clean: DataFrame) -> DataFrame:
     )
     out = per_athlete.groupBy("Sex", "Season", "medals").agg(F.count(F.lit(1)).alias("athletes"))
     return sort_by(out, [("medals", "asc")], ["Sex", "Season"])
+
+
+def repeat_medalists_by_sport(clean: DataFrame) -> DataFrame:
+    """Per Sport, athletes with medal rows at two or more Games, and the span of
+    years between their first and last medal.
+
+    Medal rows are reduced per (Sport, ID) first (distinct Games, first and
+    last medal year), then summarised per Sport.
+    """
+    per_athlete = (
+        where_present(where_present(clean, "Medal"), "ID")
+        .groupBy("Sport", "ID")
+        .agg(
+            F.count_distinct(F.col("Games")).alias("medal_games"),
+            (F.max("Year") - F.min("Year")).alias("span"),
+        )
+        .where(F.col("medal_games") >= 2)
+    )
+    out = per_athlete.groupBy("Sport").agg(
+        F.count(F.lit(1)).alias("repeat_medalists"),
+        F.avg("span").alias("avg_span_years"),
+        F.max("span").alias("max_span_years"),
+    )
+    return sort_by(out, [("repeat_medalists", "desc")], ["Sport"])
