@@ -15,6 +15,8 @@ the operators know nothing about athletes.
 
 from __future__ import annotations
 
+import os
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,6 +161,20 @@ def curate(
     )
 
 
+_built: dict[tuple[str, int, str], Curation] = {}
+_built_lock = threading.Lock()
+
+
 def curate_source(spark: SparkSession, source_dir: str) -> Curation:
-    """Curation stages over the Parquet inputs in source_dir."""
-    return curate(*read_inputs(spark, source_dir))
+    """Curation stages over the Parquet inputs in source_dir.
+
+    Building the stages checks the lookups' size bounds and the scan's
+    partitioning (small Spark jobs); the lazy stages are kept per session and
+    folder, so later jobs reuse them instead of repeating the checks.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), os.path.normpath(source_dir))
+    with _built_lock:
+        stages = _built.get(key)
+        if stages is None:
+            stages = _built[key] = curate(*read_inputs(spark, source_dir))
+    return stages
