@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.plans.curation import curate_source
-from podium.plans.job import STEPS, STORED_TABLES, clean_stored_table, run_curation, table_paths
+from podium.plans.job import STEPS, STORED_TABLES, clean_stored_table, run_curation
 from podium.sources.tables import read_csv, save_table, update_table, write_csv
 from tests.conftest import data_dir
 from tests.expected_sql import as_multiset
