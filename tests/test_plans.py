@@ -74,3 +74,27 @@ def test_dedup_pre_aggregates_before_its_shuffle(stages):
     exchange = text.index("Exchange hashpartitioning(ID")
     # A partial aggregate sits below (after, in the printed tree) the exchange.
     assert "HashAggregate" in text[exchange:]
+
+
+def test_shuffle_join_fallback_gives_the_same_rows(spark):
+    from podium.plans.curation import curate, read_inputs
+    from tests.expected_sql import as_multiset
+
+    inputs = read_inputs(spark, data_dir("odd"))
+    expected = as_multiset(curate(*inputs).curated.collect())
+    # Without our hint Spark would still broadcast these small lookups by size;
+    # switch that off here so the shuffle-join path really runs.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = curate(*inputs, max_broadcast_rows=1)
+        assert "SortMergeJoin" in plan(shuffled.enriched) or "ShuffledHashJoin" in plan(shuffled.enriched)
+        assert as_multiset(shuffled.curated.collect()) == expected
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
