@@ -1,0 +1,36 @@
+"""Connected components of a large graph, as rounds of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of `edges` (columns a and b): the smallest node it reaches.
+
+    Every round joins each node to its smallest neighbour and replaces the edges by those
+    between the joined nodes, so the graph shrinks until no edge is left. A node with very
+    many edges is harmless: its neighbours are reduced to one smallest before they shuffle.
+    Each round is checkpointed, as the plan would double otherwise.
+    """
+    edges = edges.where("a <> b").distinct().checkpoint()
+    labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("component", F.col("node"))
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        parents = both.groupBy(F.col("a").alias("child")).agg(F.least(F.col("child"), F.min("b")).alias("parent")).checkpoint()
+        labels = (
+            labels.join(parents, labels.component == parents.child, "left")
+            .select("node", F.coalesce("parent", "component").alias("component"))
+            .checkpoint()
+        )
+        of_b = parents.toDF("child_b", "parent_b")
+        edges = (
+            edges.join(parents, edges.a == parents.child)
+            .join(of_b, F.col("b") == F.col("child_b"))
+            .where("parent <> parent_b")
+            .select(F.col("parent").alias("a"), F.col("parent_b").alias("b"))
+            .distinct()
+            .checkpoint()
+        )
+    return labels
