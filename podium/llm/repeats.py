@@ -212,6 +212,8 @@ def _by_whole_window(leaves: DataFrame, window: int) -> DataFrame:
 def repeated_spans(documents: DataFrame, window: int = WINDOW, prefix: int = PREFIX, max_leaves: int = MAX_LEAVES) -> DataFrame:
     """(doc_id, marks): runs of windows (word `start`, bits `repeated`) that a smaller document holds too."""
     suffixes = chosen_suffixes(documents, window, prefix)
+    shared = suffixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("prefix")
+    suffixes = suffixes.join(shared, "prefix").checkpoint()
     leaves = suffixes.groupBy("prefix", "context").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc"), F.first("lead").alias("lead"), F.first("span").alias("span")
     )
