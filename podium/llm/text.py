@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C1B  # odd and 3 modulo 8: powers keep their high bits apart
 _INVERSE = pow(_BASE, -1, 1 << 64)
