@@ -7,10 +7,13 @@ the next rank can offer, which for a long text is after the first. The ranks of
 shingle exclude each other, so signatures vary less than with independent hashes.
 
 Signatures are cut into bands. Documents that share a band are candidates, and every link
-is confirmed on the full sets. Documents with equal sets are one node, and a bucket first
-compares its members with one of them only; pairs that are still in different groups
-after that are compared exactly. A large group of copies therefore costs about one
-comparison per member, and no candidate is left out.
+is confirmed on the full sets. Documents with equal sets are one node. A bucket compares
+its members with one of them, the pivot: the member that shares the most bands with
+others, which in a group of edited copies is close to the original. Only members that
+don't link with the pivot need more. They are held against the bucket's other members in
+blocks of bounded size, by what each has more or less than the pivot, which is little and
+gives the exact overlap. Just one link to each group leaves a block, so a large group of
+copies costs about one row per member, and no candidate is left out.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
@@ -32,6 +35,10 @@ BAND_SLOTS = 4
 #: Prime, so that (multiplier * rank + shift) visits every slot once.
 SLOTS = 97
 
+#: Members on either side of a block.
+BLOCK = 2_000
+_COLUMNS = 2_048
+
 _RANK = np.uint64(32)
 
 
@@ -133,7 +140,88 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "set_of_a", "set_of_b").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def _against_pivots(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each (pivot, node): whether they link, the node's set size and how the sets differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, y, crowd in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist()):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                differs = np.setxor1d(x, y, assume_unique=True)
+                linked = 100 * (len(x) + len(y) - len(differs)) >= percent * (len(x) + len(y) + len(differs))
+                rows.append((linked, len(y), (differs >> _RANK).astype(np.uint32).tobytes() if crowd else b""))
+            linked, sizes, differs = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], batch.column(4), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()), pa.array(differs, pa.binary())],
+                names=["pivot", "node", "crowd", "linked", "size", "differs"],
+            )
+
+    of_pivot, of_node = sets.toDF("pivot", "set_of_pivot"), sets.toDF("node", "set_of_node")
+    joined = pairs.join(of_pivot, "pivot").join(of_node, "node").select("pivot", "node", "set_of_pivot", "set_of_node", "crowd")
+    return joined.mapInArrow(run, "pivot long, node long, crowd boolean, linked boolean, size int, differs binary")
+
+
+def links_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """Likely links (a, b) of the asking rows to the others: the closest member of each group.
+
+    Both sides hold their differences to one pivot. With d and e for those of two sets,
+    the sets differ in |d| + |e| - 2 |d and e| elements.
+    """
+    asks = block["asks"].to_numpy()
+    node, component, size = (block[c].to_numpy().astype(np.int64) for c in ("node", "component", "size"))
+    differs = [np.frombuffer(v.as_buffer(), np.uint32) for v in block["differs"]]
+    length = np.array([len(d) for d in differs])
+    one, other = np.flatnonzero(asks), np.flatnonzero(~asks)
+    owner = np.repeat(np.arange(len(differs)), length)
+    elements, column = np.unique(np.concatenate(differs), return_inverse=True)
+    on_both = np.intersect1d(column[asks[owner]], column[~asks[owner]])
+    place = np.full(len(elements), -1)
+    place[on_both] = np.arange(len(on_both))
+    column = place[column]
+    row = np.zeros(len(differs), np.int64)
+    row[one], row[other] = np.arange(len(one)), np.arange(len(other))
+    shared = np.zeros((len(one), len(other)), np.float32)
+    for at in range(0, len(on_both), _COLUMNS):
+        part = (column >= at) & (column < at + _COLUMNS)
+        sides = []
+        for side, members in ((True, one), (False, other)):
+            cells = part & (asks[owner] == side)
+            held = np.zeros((len(members), _COLUMNS), np.float32)
+            held[row[owner[cells]], column[cells] - at] = 1
+            sides.append(held)
+        shared += sides[0] @ sides[1].T
+    slack = length - size * (100 - percent) / (100 + percent)
+    spare = 2 * shared - slack[one][:, None] - slack[other]
+    a, b = np.nonzero((spare >= -1e-3) & (component[one][:, None] != component[other]))
+    order = np.lexsort((-spare[a, b], component[other[b]], a))
+    a, b = a[order], b[order]
+    group = component[other[b]]
+    first = np.append(True, (np.diff(a) != 0) | (np.diff(group) != 0))[: len(a)]
+    return pa.table({"a": node[one[a[first]]], "b": node[other[b[first]]]})
+
+
+def _links_beside_pivots(compared: DataFrame, groups: DataFrame, percent: int, block: int) -> DataFrame:
+    """Likely links between members of a bucket of which one at least doesn't link with the pivot."""
+    placed = compared.where("crowd").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("pivot").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("asking")).where("asking > 0 AND members > 1")
+    sizes = sizes.select("pivot", F.ceil(F.col("members") / block).cast("int").alias("sides"), F.ceil(F.col("asking") / block).cast("int").alias("rounds"))
+    placed = placed.join(sizes, "pivot")
+    columns = ["pivot", "node", "component", "size", "differs"]
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asking = placed.where("NOT linked").select(*columns, F.lit(True).alias("asks"), own("rounds").alias("i"), every("sides").alias("j"))
+    others = placed.select(*columns, F.lit(False).alias("asks"), own("sides").alias("j"), every("rounds").alias("i"))
+    blocks = asking.unionByName(others).groupBy("pivot", "i", "j")
+    return blocks.applyInArrow(lambda rows: links_in_block(rows, percent), "a long, b long").distinct()
+
+
+def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, block: int = BLOCK) -> DataFrame:
     """One row per document: set size, smallest document of its group, and whether it is that one.
 
     Two documents are linked if 100 * shared shingles >= `percent` * shingles of either; a
@@ -145,29 +233,19 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     same = ["n_shingles", "set_a", "set_b"]
     nodes = sketched.where("n_shingles > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
     nodes = nodes.select(*same, F.col("first.doc_id").alias("node"), F.col("first.bands").alias("bands")).checkpoint()
-    members = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(shared, "band").checkpoint()
     sets = _full_sets(documents, members.select("node").distinct(), size).checkpoint()
 
-    pivots = members.groupBy("band").agg(F.min("node").alias("a"))
-    stars = members.join(pivots, "band").where("node <> a").groupBy(F.col("node").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
-    links = _confirmed(stars, sets, percent).checkpoint()
-    groups = connected_components(links)
-
-    placed = members.join(groups, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_members = placed.join(open_bands, "band").checkpoint()
-    other = open_members.toDF("band", "b", "n_b", "component_b")
-    across = (
-        open_members.join(other, "band")
-        .where("component < component_b")
-        .where(f"100 * least(n_shingles, n_b) >= {percent} * greatest(n_shingles, n_b)")
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
-    )
-    links = links.union(_confirmed(across, sets, percent))
-    groups = connected_components(links)
+    ranks = members.groupBy("node").agg(F.sum("n").alias("neighbours"))
+    pivots = members.join(ranks, "node").groupBy("band").agg(F.max(F.struct("neighbours", (-F.col("node")).alias("order"))).alias("top"))
+    pivots = pivots.select("band", (-F.col("top.order")).alias("pivot"))
+    pairs = members.join(pivots, "band").where("node <> pivot").groupBy("pivot", "node").agg((F.max("n") > 2).alias("crowd"))
+    compared = _against_pivots(pairs, sets, percent).checkpoint()
+    links = compared.where("linked").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    beside = _links_beside_pivots(compared, connected_components(links), percent, block)
+    groups = connected_components(links.union(_confirmed(beside, sets, percent)))
 
     placed = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return sketched.join(placed, same, "left").select(
