@@ -115,7 +115,7 @@ def kmeans(
     """Centres (ordered by their coordinates) and member counts of a k-means fixed point.
 
     Rows with a NULL in any column are left out; repeated rows count with
-    their multiplicity.
+    their multiplicity. Raises if no fixed point is reached in max_iter steps.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -148,6 +148,8 @@ def kmeans(
                 centres = new
                 break
             centres = new
+        else:
+            raise RuntimeError(f"k-means didn't settle within {max_iter} steps; allow more")
     finally:
         points.unpersist()
     return centres, members

@@ -79,7 +79,7 @@ def held_out(df: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFram
     return df.withColumn("split", F.when(F.abs(u) < test_share, F.lit("test")).otherwise(F.lit("train")))
 
 
-def medal_model_pipeline():
+def medal_model_pipeline(numbers: list[str] = MODEL_NUMBERS):
     """Spark ML pipeline: indexed and one-hot categories, imputed measures with
     missing flags, and a logistic regression on the medal label."""
     from pyspark.ml import Pipeline
@@ -88,13 +88,13 @@ def medal_model_pipeline():
 
     indexed = [f"{c}_index" for c in MODEL_CATEGORIES]
     onehot = [f"{c}_vec" for c in MODEL_CATEGORIES]
-    filled = [f"{c}_filled" for c in MODEL_NUMBERS]
+    filled = [f"{c}_filled" for c in numbers]
     flags = [f"{c}_missing" for c in MODEL_NUMBERS]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=MODEL_CATEGORIES, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-            Imputer(inputCols=MODEL_NUMBERS, outputCols=filled, strategy="mean"),
+            *([Imputer(inputCols=numbers, outputCols=filled, strategy="mean")] if numbers else []),
             VectorAssembler(inputCols=onehot + filled + flags, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
         ]
@@ -119,9 +119,11 @@ def medal_propensity_model(clean: DataFrame, test_share: float = 0.2, seed: int
     # The fit makes several passes (indexing, imputation, every optimizer
     # iteration); keep its input in memory for them. A lost block is simply
     # recomputed from the stored table.
-    train = frame.where(F.col("split") == "train").persist()
+    flags = [f"{c}_missing" for c in MODEL_NUMBERS]
+    train = frame.where(F.col("split") == "train").select("label", *MODEL_CATEGORIES, *MODEL_NUMBERS, *flags).persist()
     try:
-        model = medal_model_pipeline().fit(train)
+        present = train.agg(*[F.count(c).alias(c) for c in MODEL_NUMBERS]).first()
+        model = medal_model_pipeline([c for c in MODEL_NUMBERS if present[c]]).fit(train)
     finally:
         train.unpersist()
     scored = model.transform(frame).withColumn(
@@ -228,7 +230,7 @@ def missing_measure_imputation(
         else:
             # The all-rows level is a single aggregate row: use its values as literals.
             row = m.first()
-            df = df.withColumns({f"{c}{i}": F.lit(row[f"{c}{i}"]).cast("double") for c in stats})
+            df = df.withColumns({f"{c}{i}": F.lit(row and row[f"{c}{i}"]).cast("double") for c in stats})
         ok = F.col(f"n{i}") >= min_rows
         h_reg = F.when(ok & (F.col(f"vw{i}") > 0) & w.isNotNull(),
                        F.col(f"mh{i}") + F.col(f"chw{i}") / F.col(f"vw{i}") * (w - F.col(f"mw{i}")))
@@ -284,19 +286,11 @@ def imputation_accuracy(clean: DataFrame, test_share: float = 0.2, seed: int = 3
     rest; per group: n held-out entries, the mean absolute error of the
     imputation and of the group's mean Height on the remaining rows.
     """
-    # A row id, fixed by checkpointing, matches each hidden value to its imputation.
-    known = (
-        held_out(clean.where(F.col("Height").isNotNull()), test_share, seed)
-        .withColumn("__row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    known = held_out(clean.where(F.col("Height").isNotNull()), test_share, seed).withColumn("true_height", F.col("Height"))
     train_rows = known.where(F.col("split") == "train")
-    masked = known.withColumn(
-        "Height", F.when(F.col("split") == "test", F.lit(None).cast("int")).otherwise(F.col("Height"))
-    )
-    filled = missing_measure_imputation(masked.drop("split"))
-    truth = known.where(F.col("split") == "test").select("__row", F.col("Height").alias("true_height"))
-    joined = filled.join(truth, "__row").select("Sex", "Sport", "height_filled", "true_height")
+    hidden = F.when(F.col("split") == "train", F.col("Height"))
+    # The imputation keeps extra columns, so each hidden height travels with its row.
+    joined = missing_measure_imputation(known.withColumn("Height", hidden)).where(F.col("split") == "test")
     baseline = checked_broadcast(
         train_rows.groupBy("Sex", "Sport").agg(F.avg("Height").alias("group_mean"))
         .withColumnRenamed("Sex", "__sex").withColumnRenamed("Sport", "__sport")

@@ -15,8 +15,6 @@ the operators know nothing about athletes.
 
 from __future__ import annotations
 
-import os
-import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,11 +59,18 @@ SENTINEL_COLUMNS = ["Medal", "Region"]
 SENTINEL = "NA"
 
 
-def read_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three raw inputs as Parquet tables in source_dir, with declared schemas."""
+def read_inputs(
+    spark: SparkSession, source_dir: str, min_partitions: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three raw inputs as Parquet tables in source_dir, with declared schemas.
+
+    min_partitions spreads entries that lie in fewer splits, for a feed delivered
+    as one large row group; by default they are read as they lie.
+    """
     base = source_dir.rstrip("/")
+    entries = read_table(spark, f"{base}/athlete_events.parquet", schemas.ATHLETE_EVENTS)
     return (
-        spread(read_table(spark, f"{base}/athlete_events.parquet", schemas.ATHLETE_EVENTS)),
+        entries if min_partitions is None else spread(entries, min_partitions),
         read_table(spark, f"{base}/noc_regions.parquet", schemas.NOC_REGIONS),
         read_table(spark, f"{base}/host_cities.parquet", schemas.HOST_CITIES),
     )
@@ -161,20 +166,6 @@ def curate(
     )
 
 
-_built: dict[tuple[str, int, str], Curation] = {}
-_built_lock = threading.Lock()
-
-
 def curate_source(spark: SparkSession, source_dir: str) -> Curation:
-    """Curation stages over the Parquet inputs in source_dir.
-
-    Building the stages checks the lookups' size bounds and the scan's
-    partitioning (small Spark jobs); the lazy stages are kept per session and
-    folder, so later jobs reuse them instead of repeating the checks.
-    """
-    key = (spark.sparkContext.applicationId, id(spark), os.path.normpath(source_dir))
-    with _built_lock:
-        stages = _built.get(key)
-        if stages is None:
-            stages = _built[key] = curate(*read_inputs(spark, source_dir))
-    return stages
+    """Curation stages over the Parquet inputs that source_dir holds now."""
+    return curate(*read_inputs(spark, source_dir))

@@ -9,7 +9,6 @@ step is repaired by simply running the job again from the start.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import replace
 
@@ -30,7 +29,7 @@ from podium.plans.curation import (
     read_inputs,
     typed_entries,
 )
-from podium.sources.tables import save_table, scratch_path, update_table
+from podium.sources.tables import files_version, remove_own_folder, save_table, scratch_path, update_table
 
 # Stored tables in the order the job writes them.
 STORED_TABLES = ["host_dimension", "enriched", "curated", "deduplicated"]
@@ -105,23 +104,43 @@ def stored_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-_stored: dict[tuple[str, str], tuple[str, str]] = {}
+_stored: dict[tuple[str, str], tuple[str, str, str]] = {}
 _store_lock = threading.Lock()
 
 
 def _stored_paths(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    """Paths of the stored curated and deduplicated tables, written on first use."""
-    key = (spark.sparkContext.applicationId, os.path.normpath(source_dir))
+    """Paths of the stored curated and deduplicated tables of the inputs as they are now.
+
+    They are written on first use, and again once an input file was added,
+    removed or replaced.
+    """
+    base = source_dir.rstrip("/")
+    version = files_version(spark, *(f"{base}/{name}.parquet" for name in ("athlete_events", "noc_regions", "host_cities")))
+    key = (spark.sparkContext.applicationId, base)
     with _store_lock:
-        paths = _stored.get(key)
-        if paths is None:
-            stages = curate_source(spark, source_dir)
-            curated_path = scratch_path(spark, "curated")
-            dedup_path = scratch_path(spark, "deduplicated")
-            save_table(stages.curated, curated_path)
+        found = _stored.get(key)
+        if found is None or found[0] != version:
+            curated_path, dedup_path = scratch_path(spark, "curated"), scratch_path(spark, "deduplicated")
+            save_table(curate_source(spark, source_dir).curated, curated_path)
             save_table(deduplicated_entries(spark.read.parquet(curated_path)), dedup_path)
-            paths = _stored[key] = (curated_path, dedup_path)
-    return paths
+            _replaced.extend(found[1:] if found else ())
+            found = _stored[key] = (version, curated_path, dedup_path)
+    return found[1:]
+
+
+_replaced: list[str] = []
+
+
+def remove_stored_stages(spark: SparkSession) -> None:
+    """Delete the stages that this application has stored; later reports store them anew.
+
+    Call it when no report that was built before is still to run.
+    """
+    with _store_lock:
+        own = [key for key in _stored if key[0] == spark.sparkContext.applicationId]
+        for path in [*_replaced, *(path for key in own for path in _stored.pop(key)[1:])]:
+            remove_own_folder(spark, path)
+        _replaced.clear()
 
 
 def stored_stages(spark: SparkSession, source_dir: str) -> Curation:

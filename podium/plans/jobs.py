@@ -17,7 +17,7 @@ from podium.operators.transform import distinct_values, where_equal, where_prese
 from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import clean_stored_table, run_curation, stored_clean, stored_row_counts, stored_stages
-from podium.sources.tables import read_csv, redistribute, save_table, scratch_path, write_csv
+from podium.sources.tables import read_csv, redistribute, save_table, scratch_path, stable_path, write_csv
 
 DEFAULT_ATHLETE_ID = 704
 
@@ -62,8 +62,8 @@ def curated_clean_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 # Stored tables ---------------------------------------------------------------
 
 def athlete_curation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the stored curation job into a fresh folder; return the stored clean table."""
-    paths = run_curation(spark, source_dir, scratch_path(spark, "curation"))
+    """Run the stored curation job, replacing its earlier tables; return the stored clean table."""
+    paths = run_curation(spark, source_dir, stable_path(spark, "curation", source_dir))
     return spark.read.parquet(paths["deduplicated"])
 
 
@@ -83,17 +83,17 @@ def curation_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the clean table as a headed CSV folder and read it back."""
-    path = scratch_path(spark, "clean-csv")
+    """Export the clean table as a headed CSV folder, replacing the last export, and read it back."""
+    path = stable_path(spark, "clean-csv", source_dir)
     write_csv(stored_clean(spark, source_dir), path)
     return read_csv(spark, path, schemas.CURATED)
 
 
 # Row selections ------------------------------------------------------------
 
-def rows_for_athlete(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Curated rows of one athlete ID (704), duplicates kept."""
-    return where_equal(stored_stages(spark, source_dir).curated, "ID", DEFAULT_ATHLETE_ID)
+def rows_for_athlete(spark: SparkSession, source_dir: str, athlete_id: int = DEFAULT_ATHLETE_ID) -> DataFrame:
+    """Curated rows of one athlete ID, duplicates kept; the filter reaches the scan of the raw entries."""
+    return where_equal(curate_source(spark, source_dir).curated, "ID", athlete_id)
 
 
 def rows_with_sentinel_region(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ any later session or application that can reach the storage. Scratch data
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -53,6 +54,40 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
 
 
+def stable_path(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """The folder under the shared folder where a job keeps its output for a source folder.
+
+    A rerun over the same source finds and replaces its own earlier output.
+    """
+    return f"{shared_folder(spark)}/podium/{purpose}-{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()}"
+
+
+def _path_in_store(spark: SparkSession, path: str):
+    """The path and the file system that holds it (any that Spark can reach)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, store = _path_in_store(spark, path)
+    return store.exists(hadoop_path)
+
+
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under the paths: names, lengths and modification times.
+
+    It changes when data is added, removed or replaced.
+    """
+    found = []
+    for path in paths:
+        hadoop_path, store = _path_in_store(spark, path)
+        files = store.listFiles(hadoop_path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.md5(repr(sorted(found)).encode()).hexdigest()
+
+
 def scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows and columns of a table: a catalog name, or a Parquet path (containing '/')."""
     return spark.read.parquet(name) if "/" in name else spark.table(name)
@@ -69,18 +104,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin df over at least min_partitions (default: the cluster's parallelism).
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin df over at least min_partitions.
 
     A large table stored as a few big files (or one row group) scans in a
     handful of tasks, which then run every narrow step before the first
     shuffle. Spreading it lets all cores work; a scan that already has enough
     splits, as any large table on a cluster does, is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(target)
+    return df.repartition(min_partitions)
 
 
 def read_csv(
@@ -144,14 +178,21 @@ def update_table(
     Each statement is (assignments, where): columns set to new values on rows
     where the predicate is true. Within a statement every assignment reads
     the old row; statements apply in order; a NULL predicate leaves the row
-    alone. All statements are fused into one rewrite: the result is staged as
-    Parquet in the shared folder (cutting its lineage to the old files), then
-    copied over the table, and the staging folder is removed. When no row
-    matches any predicate, the table is left as it is.
+    alone. All statements are fused into one rewrite: the new version is staged
+    as Parquet beside the table, then copied over it, and the staging folder is
+    removed. When no row matches any predicate, the table is left as it is.
+
+    A run may stop at any point. If it stopped while copying, the table is
+    incomplete and the staged version is whole: the next update copies it again
+    first. An unfinished staging folder is written anew.
     """
+    staging = f"{path.rstrip('/')}.next"
+    interrupted = exists(spark, staging)
+    if exists(spark, f"{staging}/_SUCCESS") and not exists(spark, f"{path}/_SUCCESS"):
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     current = spark.read.parquet(path)
     predicates = [where for _, where in updates]
-    if updates and all(p is not None for p in predicates):
+    if updates and not interrupted and all(p is not None for p in predicates):
         touched = predicates[0]
         for p in predicates[1:]:
             touched = touched | p
@@ -168,20 +209,17 @@ def update_table(
                 for c in updated.columns
             ]
         )
-    # Stage the new version as Parquet in a folder made for this call, so the
-    # table's own files are no longer being read when it is overwritten.
-    staging = scratch_path(spark, "update-staging")
-    updated.write.parquet(staging)
+    # The table's own files must no longer be read when it is overwritten.
+    updated.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return spark.read.parquet(path)
 
 
-def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder this library created in the same call (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    hadoop_path, store = _path_in_store(spark, folder)
+    store.delete(hadoop_path, True)
 
 
 def query(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:

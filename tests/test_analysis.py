@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.functions.distributions import chi_square_1df_upper, regularized_beta, t_two_sided
-from podium.operators.clustering import nearest_centre
+from podium.operators.clustering import kmeans, nearest_centre
 from podium.plans import analysis, jobs, quality
+from podium.plans.curation import curate_source
 from podium.plans.job import stored_clean
 from tests.conftest import data_dir
 
@@ -256,3 +257,17 @@ def test_exactly_k_distinct_points_fill_every_cluster(spark):
     assert len(out) == 8 and all(r.members > 0 for r in out)
     assert sorted((r.height, r.weight, r.members) for r in out) == sorted(
         (float(h), w, i + 1) for i, (h, w) in enumerate(pts))
+
+
+def test_kmeans_raises_instead_of_returning_an_unfinished_result(spark):
+    points = spark.createDataFrame([(float(i), float(i * i % 7)) for i in range(40)], "x double, y double")
+    with pytest.raises(RuntimeError):
+        kmeans(points, ["x", "y"], 3, max_iter=0)
+
+
+def test_models_take_tables_without_rows_or_values(spark):
+    clean = curate_source(spark, data_dir("sf0.001")).clean
+    assert analysis.missing_measure_imputation(clean.limit(0)).count() == 0
+    no_height = clean.withColumn("Height", F.lit(None).cast("int"))
+    _, scored = analysis.medal_propensity_model(no_height)
+    assert scored.count() == clean.count()

@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.plans import job, jobs
 from podium.plans.curation import curate_source
 from podium.plans.job import STEPS, STORED_TABLES, clean_stored_table, run_curation
-from podium.sources.tables import read_csv, save_table, update_table, write_csv
+from podium.sources.tables import exists, read_csv, save_table, update_table, write_csv
 from tests.conftest import data_dir
 from tests.expected_sql import as_multiset
 
@@ -155,3 +156,57 @@ def test_validation_of_an_empty_feed(spark, scratch):
     quality.store_validated(raw, scratch + "/v")
     assert quality.read_quarantine(spark, scratch + "/v", raw.schema).count() == 0
     assert quality.read_valid(spark, scratch + "/v", raw.schema).columns == raw.columns
+
+
+def _copy_inputs(spark, folder):
+    for name in ("athlete_events", "noc_regions", "host_cities"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_reports_see_rows_that_arrive_later(spark, scratch):
+    _copy_inputs(spark, scratch)
+    entries = f"{scratch}/athlete_events.parquet"
+    before = jobs.clean_entries(spark, scratch).count(), jobs.athletes_by_sex(spark, scratch).collect()
+    late = spark.read.parquet(entries).limit(50).withColumn("ID", F.col("ID") + 10_000_000).checkpoint()
+    late.write.mode("append").parquet(entries)
+    assert jobs.clean_entries(spark, scratch).count() > before[0]
+    assert jobs.athletes_by_sex(spark, scratch).collect() != before[1]
+
+
+def test_stored_stages_can_be_removed(spark, scratch):
+    _copy_inputs(spark, scratch)
+    rows = jobs.athletes_by_sex(spark, scratch).collect()
+    paths = job._stored_paths(spark, scratch)
+    job.remove_stored_stages(spark)
+    assert not any(exists(spark, path) for path in paths)
+    assert jobs.athletes_by_sex(spark, scratch).collect() == rows
+
+
+@pytest.mark.parametrize("copying", [False, True])
+def test_update_after_a_stop_is_right_and_leaves_nothing(spark, scratch, copying):
+    path = f"{scratch}/t"
+    spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").write.parquet(path)
+    # A run that stopped: the new version is staged, and maybe the table is half overwritten.
+    spark.createDataFrame([(1, "a"), (2, "z")], "k int, v string").write.parquet(f"{path}.next")
+    if copying:
+        os.remove(f"{path}/_SUCCESS")
+    out = update_table(spark, path, [({"v": F.lit("z")}, F.col("k") == 2)])
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, "z")]
+    assert os.listdir(scratch) == ["t"]
+
+
+def test_export_and_curation_replace_their_earlier_output(spark):
+    folder = data_dir("sf0.001")
+    for query in (jobs.clean_csv_export, jobs.athlete_curation):
+        first = query(spark, folder)
+        rows, place = first.count(), {os.path.dirname(f) for f in first.inputFiles()}
+        again = query(spark, folder)
+        assert again.count() == rows
+        assert {os.path.dirname(f) for f in again.inputFiles()} == place
+
+
+def test_rows_for_a_chosen_athlete(spark):
+    folder = data_dir("sf0.001")
+    athlete = jobs.curated_entries(spark, folder).where("ID IS NOT NULL").first().ID
+    found = jobs.rows_for_athlete(spark, folder, athlete)
+    assert {r.ID for r in found.collect()} == {athlete}
