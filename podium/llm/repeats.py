@@ -213,6 +213,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, prefix: int = PRE
     """(doc_id, marks): runs of windows (word `start`, bits `repeated`) that a smaller document holds too."""
     suffixes = chosen_suffixes(documents, window, prefix)
     shared = suffixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("prefix")
+    # Stored first, so that Spark can split a prefix with very many suffixes in the join.
+    shared = shared.checkpoint()
     suffixes = suffixes.join(shared, "prefix").checkpoint()
     leaves = suffixes.groupBy("prefix", "context").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_doc"), F.first("lead").alias("lead"), F.first("span").alias("span")
@@ -227,6 +229,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, prefix: int = PRE
         leaves.join(found, ["prefix", "context"], "left")
         .where("repeated IS NOT NULL OR doc_id < last_doc")
         .select("prefix", "context", F.col("doc_id").alias("first_doc"), F.coalesce("repeated", F.lit(0)).alias("repeated"))
+        .checkpoint()
     )
     marks = suffixes.join(verdicts, ["prefix", "context"]).select(
         "doc_id", "start", F.expr("CASE WHEN doc_id > first_doc THEN shiftleft(1L, span) - 1 ELSE repeated END").alias("repeated")
