@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,25 +68,23 @@ def distinct_counts(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
 
-def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str], lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str], lg_config_k: int = 14, mergers: int = 64) -> DataFrame:
     """One row: HyperLogLog estimates of distinct non-NULL values per column.
 
     Each task keeps a fixed-size, mergeable sketch per column (2^lg_config_k
     registers; relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8%
-    at the default), so memory and shuffle volume do not grow with the number
-    of rows or distinct values. Integer, string and binary columns use
-    Apache DataSketches HLL; other types use HyperLogLog++ at a matching error.
+    at the default), so memory does not grow with the number of rows or
+    distinct values. The tasks' sketches are merged by `mergers` tasks first
+    and only theirs by a last one. Columns that can't be sketched as they are
+    (for example doubles) count as text.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    rsd = 1.04 / (2 ** (lg_config_k / 2))
-    aggs = []
-    for alias, c in columns.items():
-        if isinstance(types.get(c), SKETCH_TYPES):
-            est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k))
-        else:
-            est = F.approx_count_distinct(F.col(c), rsd)
-        aggs.append(F.coalesce(est, F.lit(0)).cast("bigint").alias(alias))
-    return df.agg(*aggs)
+    values = {a: F.col(c) if isinstance(types.get(c), SKETCH_TYPES) else F.col(c).cast("string") for a, c in columns.items()}
+    merger = (F.spark_partition_id() % mergers).alias("merger")
+    merged = df.groupBy(merger).agg(*[F.hll_sketch_agg(v, lg_config_k).alias(a) for a, v in values.items()])
+    return merged.agg(
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(a)), F.lit(0)).cast("bigint").alias(a) for a in columns]
+    )
 
 
 def ranges(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -145,25 +143,19 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def quantiles_by(
-    df: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    probabilities: Mapping[str, float],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Approximate quantiles of value per group, plus the exact non-NULL count n.
+def quantiles_by(df: DataFrame, value: str, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles of value per group, and the count n of non-NULL values.
 
-    Uses Spark's mergeable quantile summaries: the rank error is at most
-    n / accuracy, and every returned value occurs in the group.
+    The q-quantile is the smallest value with at least q * n values up to it, so it
+    occurs in the group. Equal values are counted before the shuffle and only the
+    counts are sorted, which suits measures with a bounded number of distinct values.
     """
-    probs = list(probabilities.values())
-    q = F.percentile_approx(F.col(value), probs, accuracy)
-    out = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("times"))
+    group = Window.partitionBy(*keys)
+    counts = counts.select(
+        *keys, value, "times", F.sum("times").over(group).alias("all"), F.sum("times").over(group.orderBy(value)).alias("up_to")
     )
-    return out.select(
-        *keys, "n", *[F.col("__q")[i].cast("double").alias(name) for i, name in enumerate(probabilities)]
+    return counts.groupBy(*keys).agg(
+        F.sum("times").alias("n"),
+        *[F.min(F.when(F.col("up_to") >= q * F.col("all"), F.col(value))).cast("double").alias(a) for a, q in probabilities.items()],
     )

@@ -303,3 +303,30 @@ def imputation_accuracy(clean: DataFrame, test_share: float = 0.2, seed: int = 3
         F.avg(F.abs(F.col("height_filled") - F.col("true_height"))).alias("mae_imputed"),
         F.avg(F.abs(F.col("group_mean") - F.col("true_height"))).alias("mae_group_mean"),
     )
+
+
+# Medal forecast -----------------------------------------------------------------
+
+def medal_forecast_by_region(clean: DataFrame, prior_entries: float = 500.0) -> DataFrame:
+    """Forecast each Region's medals at the latest Games and compare with what it won.
+
+    A region's medal rate over the earlier Games of the season is drawn towards the rate
+    of all regions, as if it had `prior_entries` more entries at that rate, and applied
+    to its entries at the latest Games. The medals won there are no input. `previous` is
+    what the region won at the Games before; without earlier Games the forecast is 0.
+    """
+    season = F.substring_index("Games", " ", -1)
+    target = clean.agg(F.max("Games").alias("games")).select("games", F.substring_index("games", " ", -1).alias("season")).first()
+    past = F.coalesce((season == F.lit(target.season)) & (F.col("Games") < F.lit(target.games)), F.lit(False))
+    before = clean.where(past).agg(F.max("Games").alias("games"), F.count(F.lit(1)).alias("entries"), F.count("Medal").alias("medals")).first()
+    rate = before.medals / before.entries if before.entries else 0.0
+    now, medal = F.col("Games") == F.lit(target.games), F.col("Medal").isNotNull()
+    counts = clean.where(F.col("Region").isNotNull()).groupBy("Region").agg(
+        F.count_if(now).alias("entries"),
+        F.count_if(now & medal).alias("actual"),
+        F.count_if((F.col("Games") == F.lit(before.games)) & medal).alias("previous"),
+        F.count_if(past).alias("past_entries"),
+        F.count_if(past & medal).alias("past_medals"),
+    )
+    expected = (F.col("past_medals") + prior_entries * rate) / (F.col("past_entries") + prior_entries)
+    return counts.where("entries > 0").select("Region", "entries", "actual", "previous", (F.col("entries") * expected).alias("predicted"))

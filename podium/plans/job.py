@@ -15,12 +15,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium import schemas
 from podium.operators.transform import DEFAULT_BROADCAST_ROWS
 from podium.plans.curation import (
     SENTINEL,
     SENTINEL_COLUMNS,
     Curation,
     clean_sentinels,
+    curate,
     curate_source,
     curated_entries,
     deduplicated_entries,
@@ -29,7 +31,17 @@ from podium.plans.curation import (
     read_inputs,
     typed_entries,
 )
-from podium.sources.tables import files_version, remove_own_folder, save_table, scratch_path, update_table
+from podium.sources.tables import (
+    files_version,
+    read_table,
+    remove_own_folder,
+    replace_groups,
+    save_named_table,
+    save_table,
+    scratch_path,
+    update_named_table,
+    update_table,
+)
 
 # Stored tables in the order the job writes them.
 STORED_TABLES = ["host_dimension", "enriched", "curated", "deduplicated"]
@@ -104,6 +116,48 @@ def stored_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def store_named_curation(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Store the stages as catalog tables with files under root, clean two of them, and count all.
+
+    Tables of these names are replaced. `joinedData` keeps its 'NA' texts. Returns
+    (table_name, row_count, medal_count, region_count), found by querying each table by
+    name; the host table has neither medals nor regions.
+    """
+    raw, regions, hosts = read_inputs(spark, source_dir)
+    base = root.rstrip("/")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return save_named_table(df, name, f"{base}/{name}")
+
+    host_dim = store("host_countries", host_dimension(hosts))
+    joined = store("joinedData", enriched_entries(typed_entries(raw), regions, host_dim))
+    curated = store("final_joined", curated_entries(joined))
+    store("final_joined_distinct", deduplicated_entries(curated))
+    for name in ("final_joined", "final_joined_distinct"):
+        update_named_table(spark, name, sentinel_updates())
+    none = "CAST(NULL AS BIGINT)"
+    return spark.sql(
+        f"SELECT 'host_countries' AS table_name, COUNT(*) AS row_count, {none} AS medal_count, {none} AS region_count FROM host_countries"
+        + "".join(
+            f" UNION ALL SELECT '{name}', COUNT(*), COUNT(Medal), COUNT(Region) FROM {name}"
+            for name in ("joinedData", "final_joined", "final_joined_distinct")
+        )
+    )
+
+
+def apply_delivery(
+    spark: SparkSession, raw: DataFrame, regions: DataFrame, hosts: DataFrame, path: str
+) -> DataFrame:
+    """Curate delivered entries and put them into the stored clean table, Games by Games.
+
+    Stored rows of every delivered Games are replaced; other Games stay. The first
+    delivery creates the table. Applying a delivery again changes nothing, so a run that
+    stopped is repaired by another.
+    """
+    replace_groups(curate(raw, regions, hosts).clean, path, "Games")
+    return read_table(spark, path, schemas.CURATED)
+
+
 _stored: dict[tuple[str, str], tuple[str, str, str]] = {}
 _store_lock = threading.Lock()
 

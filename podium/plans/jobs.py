@@ -16,7 +16,14 @@ from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
 from podium.plans import analysis, quality, reports
 from podium.plans.curation import curate_source, read_inputs
-from podium.plans.job import clean_stored_table, run_curation, stored_clean, stored_row_counts, stored_stages
+from podium.plans.job import (
+    clean_stored_table,
+    run_curation,
+    store_named_curation,
+    stored_clean,
+    stored_row_counts,
+    stored_stages,
+)
 from podium.sources.tables import read_csv, redistribute, save_table, scratch_path, stable_path, write_csv
 
 DEFAULT_ATHLETE_ID = 704
@@ -89,6 +96,11 @@ def clean_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.CURATED)
 
 
+def named_table_curation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the curation's tables by name, clean two of them by name, and count all by name."""
+    return store_named_curation(spark, source_dir, stable_path(spark, "named", source_dir))
+
+
 # Row selections ------------------------------------------------------------
 
 def rows_for_athlete(spark: SparkSession, source_dir: str, athlete_id: int = DEFAULT_ATHLETE_ID) -> DataFrame:
@@ -171,7 +183,7 @@ def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HyperLogLog++ cardinalities of the 14 profiled columns of clean."""
+    """HyperLogLog cardinalities of the 14 profiled columns of clean."""
     est = profile.approx_distinct_counts(stored_clean(spark, source_dir), quality.DISTINCT_PROFILE_COLUMNS)
     return est.select(F.lit("clean").alias("stage"), *est.columns)
 
@@ -364,14 +376,13 @@ def games_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.games_overview(stored_clean(spark, source_dir))
 
 
-
 def repartitioned_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event counts via SQL over a four-partition view of clean."""
     return reports.repartitioned_event_counts(spark, stored_clean(spark, source_dir), 4)
 
 
 def measure_quantiles_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate quartiles of Age, Height and Weight per Sex."""
+    """Quartiles of Age, Height and Weight per Sex."""
     return reports.measure_quantiles_by_sex(stored_clean(spark, source_dir))
 
 
@@ -446,3 +457,28 @@ def medals_per_athlete_distribution(spark: SparkSession, source_dir: str) -> Dat
 def repeat_medalists_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sport, athletes with medals at two or more Games and their medal-year span."""
     return reports.repeat_medalists_by_sport(stored_clean(spark, source_dir))
+
+
+def host_advantage_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home athletes' medal rate per Games against the same committees' rate at other Games."""
+    return reports.host_advantage_by_games(stored_clean(spark, source_dir))
+
+
+def medal_standings_by_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The medal table of each Games, with a team's medal counted once."""
+    return reports.medal_standings_by_games(stored_clean(spark, source_dir))
+
+
+def event_programme_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events that were new, returned or were dropped at each Games of a season."""
+    return reports.event_programme_changes(stored_clean(spark, source_dir))
+
+
+def athlete_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People recorded under several athlete IDs."""
+    return quality.athlete_identity_resolution(stored_clean(spark, source_dir))
+
+
+def medal_forecast_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and actual medals of each region at the latest Games."""
+    return analysis.medal_forecast_by_region(stored_clean(spark, source_dir))

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium import schemas
 from podium.functions.columns import missing_or_equal, parse_decimal, parse_whole
+from podium.operators.components import connected_components
 from podium.operators.profile import (
     distinct_counts,
     missing_counts,
@@ -297,3 +298,38 @@ def athlete_identity_conflicts(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
     )
     return out.where((F.col("names") > 1) | (F.col("sexes") > 1))
+
+
+def athlete_identity_resolution(clean: DataFrame) -> DataFrame:
+    """People recorded under several athlete IDs, with all their IDs.
+
+    Two IDs are one person when they share name and sex and their birth years (Year - Age)
+    are at most one apart; chains of such links count. Names are compared without regard
+    to case and white space. Each ID is linked to the smallest one of its name, sex and
+    birth year, and that to the smallest one of the next year, so the links number no more
+    than the IDs' names even where thousands share one.
+    """
+    name = F.trim(F.regexp_replace(F.lower("Name"), r"(?U)\s+", " "))
+    known = clean.where("ID IS NOT NULL AND Name IS NOT NULL AND Sex IS NOT NULL AND Year IS NOT NULL AND Age IS NOT NULL")
+    person = ["name", "sex", "born"]
+    named = known.select("ID", name.alias("name"), F.col("Sex").alias("sex"), (F.col("Year") - F.col("Age")).alias("born")).distinct()
+    first = named.groupBy(*person).agg(F.min("ID").alias("first_id"), F.count(F.lit(1)).alias("holders"))
+    same_year = named.join(first.where("holders > 1"), person).select(F.col("ID").alias("a"), F.col("first_id").alias("b"))
+    by_birth = Window.partitionBy("name", "sex").orderBy("born")
+    next_year = first.select(
+        F.col("first_id").alias("a"),
+        F.when(F.lead("born").over(by_birth) - F.col("born") == 1, F.lead("first_id").over(by_birth)).alias("b"),
+    ).where("b IS NOT NULL")
+    groups = connected_components(same_year.union(next_year))
+    careers = known.groupBy("ID", "NOC").agg(F.min("Year").alias("first_year"), F.max("Year").alias("last_year"))
+    return (
+        careers.join(groups, careers["ID"] == groups["node"])
+        .groupBy(F.col("component").alias("person_id"))
+        .agg(
+            F.sort_array(F.collect_set("ID")).alias("ids"),
+            F.count_distinct("ID").alias("id_count"),
+            F.count_distinct("NOC").alias("committees"),
+            F.min("first_year").alias("first_year"),
+            F.max("last_year").alias("last_year"),
+        )
+    )

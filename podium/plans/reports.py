@@ -284,10 +284,10 @@ def games_overview(clean: DataFrame) -> DataFrame:
     return sort_by(out, [("Games", "asc")])
 
 
-def measure_quantiles_by_sex(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles (p25, p50, p75) and exact n of each measure per Sex."""
+def measure_quantiles_by_sex(clean: DataFrame) -> DataFrame:
+    """Quartiles (p25, p50, p75) and n of each measure per Sex."""
     long = unpivot_measures(clean, MEASURES, ["Sex"])
-    return quantiles_by(long, "value", ["measure", "Sex"], {"p25": 0.25, "p50": 0.5, "p75": 0.75}, accuracy)
+    return quantiles_by(long, "value", ["measure", "Sex"], {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def medal_trend_by_region(clean: DataFrame) -> DataFrame:
@@ -351,3 +351,85 @@ def repeat_medalists_by_sport(clean: DataFrame) -> DataFrame:
         F.max("span").alias("max_span_years"),
     )
     return sort_by(out, [("repeat_medalists", "desc")], ["Sport"])
+
+
+def host_advantage_by_games(clean: DataFrame) -> DataFrame:
+    """Medal rate of home athletes per (Games, host Country), against that of the same
+    committees at all other Games.
+
+    An entry is home when its Region equals the host Country exactly. One aggregation
+    counts entries per Games, Country and committee; both rates come from those counts.
+    The rate elsewhere is NULL for committees without entries at other Games.
+    """
+    medal = F.col("Medal").isNotNull()
+    home = F.coalesce(F.col("Region") == F.col("Country"), F.lit(False))
+    counts = clean.groupBy("Games", "Country", "NOC").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count(F.col("Medal")).alias("medals"),
+        F.count_if(home).alias("home_entries"),
+        F.count_if(home & medal).alias("home_medals"),
+    )
+    ever, here = Window.partitionBy("NOC"), Window.partitionBy("NOC", "Games")
+    elsewhere = {
+        f"other_{c}": F.when(F.col("NOC").isNotNull(), F.sum(c).over(ever) - F.sum(c).over(here)).otherwise(0)
+        for c in ("entries", "medals")
+    }
+    summed = ["home_entries", "home_medals", "other_entries", "other_medals"]
+    out = (
+        counts.withColumns(elsewhere)
+        .where("home_entries > 0")
+        .groupBy("Games", "Country")
+        .agg(*[F.sum(c).alias(c) for c in summed])
+        .transform(ratio, "home_medals", "home_entries", "home_rate")
+        .transform(ratio, "other_medals", "other_entries", "other_rate")
+        .withColumn("advantage", F.col("home_rate") - F.col("other_rate"))
+    )
+    columns = ["home_entries", "home_medals", "home_rate", "other_entries", "other_medals", "other_rate", "advantage"]
+    return sort_by(out.select("Games", "Country", *columns), [("Games", "asc")], ["Country"])
+
+
+def medal_standings_by_games(clean: DataFrame) -> DataFrame:
+    """The medal table of each Games: committees ranked by gold, then silver, then bronze.
+
+    All members of a team share one medal. Equal committees share a rank. Rows without a
+    committee, or with a Medal of another name, don't count.
+    """
+    medals = where_in(where_present(clean, "NOC"), "Medal", ["Gold", "Silver", "Bronze"])
+    medals = medals.select("Games", "Event", "NOC", "Team", "Medal").distinct()
+    table = medals.groupBy("Games", "NOC").agg(
+        F.count_if(F.col("Medal") == "Gold").alias("gold"),
+        F.count_if(F.col("Medal") == "Silver").alias("silver"),
+        F.count_if(F.col("Medal") == "Bronze").alias("bronze"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    standing = Window.partitionBy("Games").orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
+    out = table.select("Games", "NOC", F.rank().over(standing).cast("long").alias("rank"), "gold", "silver", "bronze", "total")
+    return sort_by(out, [("Games", "asc"), ("rank", "asc")], ["NOC"])
+
+
+def event_programme_changes(clean: DataFrame) -> DataFrame:
+    """Events that were new, returned or were dropped at each Games of a Season.
+
+    A Games is compared with the one before it in its Season, in order of name, which
+    begins with the year. `last_held` is the latest earlier Games that held the event.
+    The windows run over one row per Season, Games and Event, never over entries.
+    """
+    held = clean.select("Season", "Games", "Event").dropna().distinct()
+    in_season = Window.partitionBy("Season").orderBy("Games")
+    games = held.select("Season", "Games").distinct().select(
+        "Season", "Games", F.row_number().over(in_season).alias("number"), F.lead("Games").over(in_season).alias("next_games")
+    )
+    of_event = Window.partitionBy("Season", "Event").orderBy("Games")
+    runs = held.join(games, ["Season", "Games"]).select(
+        "*",
+        F.lag("Games").over(of_event).alias("last_held"),
+        (F.col("number") - F.lag("number").over(of_event)).alias("since"),
+        (F.lead("number").over(of_event) - F.col("number")).alias("until"),
+    )
+    begun = runs.where("number > 1 AND (since IS NULL OR since > 1)").select(
+        "Season", "Games", "Event", F.when(F.col("since").isNull(), "new").otherwise("returned").alias("change"), "last_held"
+    )
+    dropped = runs.where("next_games IS NOT NULL AND (until IS NULL OR until > 1)").select(
+        "Season", F.col("next_games").alias("Games"), "Event", F.lit("dropped").alias("change"), F.col("Games").alias("last_held")
+    )
+    return sort_by(begun.unionByName(dropped), [("Season", "asc"), ("Games", "asc")], ["Event"])

@@ -216,6 +216,38 @@ def update_table(
     return spark.read.parquet(path)
 
 
+def save_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store df as the catalog table `name` with its files at path, replacing both.
+
+    Naming the path lets a new session, whose catalog may not know the table yet,
+    replace what an earlier one stored.
+    """
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def update_named_table(
+    spark: SparkSession, name: str, updates: Sequence[tuple[Mapping[str, Column], Column | None]]
+) -> DataFrame:
+    """`update_table` for a Parquet table of the catalog; later queries by name see the update."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    update_table(spark, described.data_type, updates)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def replace_groups(df: DataFrame, path: str, column: str) -> None:
+    """Replace the groups of a stored table that df has rows of, and keep all others.
+
+    The table at path is partitioned by `column`; it is created if it doesn't exist.
+    Only the partitions of df are rewritten, so the cost follows the delivery, not the
+    table, and writing the same rows again changes nothing. Rows are gathered by group
+    before the write, and a large group is split over several tasks.
+    """
+    gathered = df.hint("rebalance", column)
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a scratch folder this library created in the same call (any Hadoop file system)."""
     hadoop_path, store = _path_in_store(spark, folder)

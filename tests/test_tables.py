@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.plans import job, jobs
-from podium.plans.curation import curate_source
-from podium.plans.job import STEPS, STORED_TABLES, clean_stored_table, run_curation
+from podium.plans.curation import curate_source, read_inputs
+from podium.plans.job import STEPS, STORED_TABLES, apply_delivery, clean_stored_table, run_curation, store_named_curation
 from podium.sources.tables import exists, read_csv, save_table, update_table, write_csv
 from tests.conftest import data_dir
 from tests.expected_sql import as_multiset
@@ -210,3 +210,22 @@ def test_rows_for_a_chosen_athlete(spark):
     athlete = jobs.curated_entries(spark, folder).where("ID IS NOT NULL").first().ID
     found = jobs.rows_for_athlete(spark, folder, athlete)
     assert {r.ID for r in found.collect()} == {athlete}
+
+
+def test_named_tables_are_replaced_and_updated_by_name(spark, scratch):
+    stages = curate_source(spark, data_dir("odd"))
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in store_named_curation(spark, data_dir("odd"), scratch).collect()}
+        assert as_multiset(spark.table("FINAL_JOINED").collect()) == as_multiset(stages.curated_clean.collect())
+        assert as_multiset(spark.table("final_joined_distinct").collect()) == as_multiset(stages.clean.collect())
+        assert counts["joinedData"] == stages.enriched.count() and counts["host_countries"] == stages.host_dim.count()
+
+
+def test_delivery_replaces_its_games_only(spark, scratch):
+    raw, regions, hosts = read_inputs(spark, data_dir("odd"))
+    latest = F.col("Games") == raw.agg(F.max("Games")).first()[0]
+    expected = as_multiset(curate_source(spark, data_dir("odd")).clean.collect())
+    path = f"{scratch}/clean"
+    apply_delivery(spark, raw.withColumn("Medal", F.when(latest, "NA").otherwise(F.col("Medal"))), regions, hosts, path)
+    for _ in range(2):
+        assert as_multiset(apply_delivery(spark, raw.where(latest), regions, hosts, path).collect()) == expected
