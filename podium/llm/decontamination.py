@@ -27,7 +27,7 @@ from podium.llm.text import LOWER, Chunk, Words, byte_hash, chunks
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 SAMPLING = 8
 
 #: Words are runs of digits, letters and anything outside ASCII.

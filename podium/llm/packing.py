@@ -33,7 +33,7 @@ CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 17
 END_ID = 1
 POOL_TOKENS = 1 << 21
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
