@@ -1,14 +1,14 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
 One model learns how words of toxic texts are spelled, the other those of ordinary texts:
-interpolated Kneser-Ney models over a word's bytes. Both back off to the same counts of
-short contexts, so a rare expression is judged by the spelling it shares with known ones
-and a word unknown to both says nothing. A word's evidence is the difference of its two
-log-likelihoods.
+interpolated Kneser-Ney models over a word's bytes. Both back off to one model of all
+texts, so a rare expression is judged by the spelling it shares with known ones, a word
+unknown to both says nothing, and a class needs several occurrences to say much. A word's
+evidence is the difference of its two log-likelihoods.
 
 A text is judged by evidence normalised for length: the mean over the text and over its
-most toxic passages. A logistic curve, fitted on labelled rows that the models haven't
-seen, turns these into a probability.
+most toxic passages, and the share of words with strong evidence. A logistic curve, fitted
+on labelled rows that the models haven't seen, turns these into a probability.
 
 The models are fitted on at most `FIT_ROWS` labelled rows of each class; every text is
 scored whole. A null, empty or wordless text has no evidence and gets the curve's answer
@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from podium.llm.text import chunks, sum_by
 
 FIT_ROWS = 6_000
-ORDER = 6
-#: Contexts up to this many bytes use the counts of both classes.
-SHARED = 2
+#: Bytes of the longest n-gram; a 64-bit number holds eight.
+ORDER = 8
 DISCOUNT = 0.75
+#: Occurrences of a context in one class that weigh as much as the model of all texts.
+PRIOR = 16
 PASSAGES = (1, 4, 16)
+STRONG = (1.5, 2.5, 3.5)
 CACHED_WORDS = 500_000
 LONGEST_WORD = 40
 
@@ -70,51 +72,82 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where((keys[at] == wanted)[:, None], values[at], default)
 
 
+@dataclass
+class Level:
+    """The n-grams of one length: discounted shares, and what each context leaves to shorter ones."""
+
+    grams: np.ndarray
+    shares: np.ndarray
+    contexts: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray, prior: float = 0) -> Level:
+        """`counts`: a column for each model; `prior` is added to what a context leaves."""
+        contexts, which = np.unique(grams >> np.uint64(8), return_inverse=True)
+        sums, kinds = (np.stack([np.bincount(which, c, len(contexts)) for c in table.T], axis=1) for table in (counts, counts > 0))
+        sums += prior
+        return cls(grams, np.maximum(counts - DISCOUNT, 0) / sums[which], contexts, (DISCOUNT * kinds + prior) / sums)
+
+    def refine(self, chance: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last byte, given that by the next shorter n-grams."""
+        return _look_up(self.grams, self.shares, wanted, 0) + _look_up(self.contexts, self.rest, wanted >> np.uint64(8), 1) * chance
+
+
 @dataclass
 class SpellingModels:
-    """Kneser-Ney tables by order; columns are the ordinary and the toxic class."""
+    """A Kneser-Ney model of all texts by length of n-gram, and the ordinary and toxic class above it."""
 
-    grams: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    shared: list[Level] = field(default_factory=list)
+    classes: Level | None = None
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def fit(cls, words: list[bytes], counts: np.ndarray) -> SpellingModels:
-        """`counts`: how often each word occurs in each class."""
+        """`counts`: how often each word occurs in each class.
+
+        Shorter n-grams count the different bytes before them, not their occurrences, unless
+        they begin a word.
+        """
         model = cls()
         data, place, first = _spelled(words)
         weight = np.repeat(counts.astype(float), np.diff(first), axis=0)
-        for order in range(1, ORDER + 1):
-            keys, which = np.unique(_grams(data, place, order), return_inverse=True)
-            total = np.stack([np.bincount(which, weight[:, c], len(keys)) for c in (0, 1)], axis=1)
-            if order <= SHARED + 1:
-                total = np.repeat(total.sum(1, keepdims=True), 2, axis=1)
-            before, of = np.unique(keys >> np.uint64(8), return_inverse=True)
-            sums = np.stack([np.bincount(of, total[:, c], len(before)) for c in (0, 1)], axis=1)
-            kinds = np.stack([np.bincount(of, total[:, c] > 0, len(before)) for c in (0, 1)], axis=1)
-            rest = np.where(sums > 0, DISCOUNT * kinds / np.maximum(sums, 1), 1)
-            model.grams.append((keys, np.maximum(total - DISCOUNT, 0) / np.maximum(sums[of], 1)))
-            model.contexts.append((before, rest))
+        longer = np.empty(0, np.uint64)
+        for order in range(ORDER, 0, -1):
+            grams, which = np.unique(_grams(data, place, order), return_inverse=True)
+            by_class = np.stack([np.bincount(which, w, len(grams)) for w in weight.T], axis=1)
+            total = by_class.sum(1)
+            if order == ORDER:
+                model.classes = Level.of(grams, by_class, PRIOR)
+            else:
+                before = np.unique(longer & np.uint64((1 << 8 * order) - 1), return_counts=True)[1]
+                begins_word = (grams >> np.uint64(8 * order - 8) == 32) & (order > 1)
+                total = np.where(begins_word, total, before)
+            model.shared.insert(0, Level.of(grams, total[:, None]))
+            longer = grams
         return model
 
     def evidence(self, words: list[bytes]) -> np.ndarray:
         """Log-likelihood of each word as toxic less that as ordinary."""
-        if not words or not self.grams:
+        if not words or self.classes is None:
             return np.zeros(len(words))
         data, place, first = _spelled(words)
-        chance = np.full((len(data), 2), 1 / 256)
-        for order, (grams, contexts) in enumerate(zip(self.grams, self.contexts), 1):
+        chance = np.full((len(data), 1), 1 / 256)
+        for order, level in enumerate(self.shared, 1):
             wanted = _grams(data, place, order)
-            chance = _look_up(*grams, wanted, 0) + _look_up(*contexts, wanted >> np.uint64(8), 1) * chance
+            chance = level.refine(chance, wanted)
+        chance = self.classes.refine(chance, wanted)
         return sum_by(np.log(chance[:, 1]) - np.log(chance[:, 0]), first)
 
 
-def passage_evidence(evidence: np.ndarray) -> list[float]:
-    """Mean evidence of a text and of its most toxic passage of each size in `PASSAGES`."""
+def text_evidence(evidence: np.ndarray) -> list[float]:
+    """Mean evidence of a text and of its most toxic passage of each size in `PASSAGES`, and
+    the share of words with more evidence than each value in `STRONG`."""
     if not len(evidence):
-        return [0.0] * (len(PASSAGES) + 1)
+        return [0.0] * (1 + len(PASSAGES) + len(STRONG))
     sums = np.concatenate([[0], np.cumsum(evidence)])
-    return [sums[-1] / len(evidence)] + [float((sums[n:] - sums[:-n]).max()) / n for n in (min(n, len(evidence)) for n in PASSAGES)]
+    passages = [float((sums[n:] - sums[:-n]).max()) / n for n in (min(n, len(evidence)) for n in PASSAGES)]
+    return [sums[-1] / len(evidence), *passages, *(float((evidence > least).mean()) for least in STRONG)]
 
 
 @dataclass
@@ -128,7 +161,7 @@ class ToxicityModel:
 
 
 def _features(spelling: SpellingModels, texts: list[bytes]) -> np.ndarray:
-    """`passage_evidence` of each text; a word is judged once per worker while memory allows."""
+    """`text_evidence` of each text; a word is judged once per worker while memory allows."""
     if spelling.name not in _known:
         _known.clear()
         _known[spelling.name] = {}
@@ -141,7 +174,7 @@ def _features(spelling: SpellingModels, texts: list[bytes]) -> np.ndarray:
         judged = ([known[w] for w in words] for words in split)
     else:
         judged = ([known[w] if w in known else fresh[w] for w in words] for words in split)
-    return np.array([passage_evidence(np.array(e)) for e in judged]).reshape(len(texts), -1)
+    return np.array([text_evidence(np.array(e)) for e in judged]).reshape(len(texts), -1)
 
 
 def fit_curve(features: np.ndarray, target: np.ndarray, steps: int = 40) -> np.ndarray:
@@ -194,7 +227,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, rows: int = FI
     target = seen["label"].to_numpy().astype(float)
     if len(set(target)) < 2:
         share = (target.sum() + 0.5) / (len(target) + 1)
-        return ToxicityModel(spelling, np.append(np.zeros(len(PASSAGES) + 1), np.log(share / (1 - share))))
+        return ToxicityModel(spelling, np.append(np.zeros(1 + len(PASSAGES) + len(STRONG)), np.log(share / (1 - share))))
     return ToxicityModel(spelling, fit_curve(np.array(seen["features"].to_pylist()), target))
 
 
