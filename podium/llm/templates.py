@@ -1,11 +1,15 @@
 """Drop recurring lines by the templates of a fixed-depth parse tree, in built-in functions.
 
-The tree routes a line by its number of tokens and its first `LEAD` tokens; runs of digits
-count as one field. In a leaf, a token is a constant of its position if enough documents
-have it there, and any other is a variable field. What remains is the line's template.
-A template that is mostly constant and occurs in `MIN_DOCUMENTS` documents or more is
-boilerplate: its lines stay in the smallest document that has it and are dropped from all
-others, so no content vanishes from the corpus.
+The tree routes a line by its number of tokens and its first tokens, as many as each of
+`DEPTHS`; runs of digits count as one field. In a leaf, a token is a constant of its
+position if more than half of the leaf's lines have it there, counting a line once per
+document, and any other is a variable field. So a template is the same in a small and a
+large corpus, and the deeper leaves find it where others begin alike.
+
+A line is of its leaf's template if it is mostly made of the constants. A template or a
+whole line in `MIN_DOCUMENTS` documents or more is boilerplate: it stays in the smallest
+document that has it and is dropped from all others. A line of several templates goes with
+that of the fewest leading tokens.
 
 Lines of fewer than `MIN_TOKENS` tokens repeat by chance and stay. A null text has no
 lines; rows without a doc_id stay as they are. Repeated rows of a doc_id are one document.
@@ -16,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEAD = 3
+#: Leading tokens that lines of a leaf share.
+DEPTHS = (3, 4, 5)
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
-#: Least share of constant tokens, in percent, of a template that is dropped.
+#: Least share of constant tokens, in percent, of a line that belongs to a template.
 CONSTANT_PERCENT = 60
 
 
@@ -32,7 +37,15 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, line, leaf, tokens) of every line with at least `MIN_TOKENS` tokens."""
     lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(_masked(F.col("text")), "\n")).alias("line_no", "line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("tokens", tokens).where(F.col("tokens") >= MIN_TOKENS).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", LEAD)))
+    return lines.withColumn("tokens", tokens).where(F.col("tokens") >= MIN_TOKENS).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
+
+
+def _branches(lines: DataFrame) -> DataFrame:
+    """The lines once for each depth of the tree: leaf and `marks`, a hash of each later token and its place."""
+    branches = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.xxhash64(F.lit(d), "tokens", F.substring_index("line", " ", d)).alias("leaf")) for d in DEPTHS)))
+    marks = F.transform(F.split("line", " "), lambda token, i: F.xxhash64(i, token))
+    found = lines.select("line_key", "tokens", "documents", marks.alias("marks"), branches.alias("branch")).select("line_key", "tokens", "documents", "marks", "branch.*")
+    return found.where(F.col("tokens") > F.col("depth")).withColumn("marks", F.slice("marks", F.col("depth") + 1, F.greatest(F.col("tokens") - F.col("depth"), F.lit(0))))
 
 
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, constant_percent: int = CONSTANT_PERCENT) -> DataFrame:
@@ -40,21 +53,22 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, co
     lines = parsed_lines(documents).withColumn("line_key", F.xxhash64("line"))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     leaves = leaves.where((F.col("n") >= min_documents) & (F.col("low") < F.col("high"))).select("leaf")
-    holders = lines.join(leaves, "leaf").groupBy("leaf", "line_key", "doc_id").agg(F.first("line").alias("line"), F.first("tokens").alias("tokens")).checkpoint()
-
-    distinct = holders.groupBy("leaf", "line_key", "tokens").agg(F.first("line").alias("line"), F.count("*").alias("documents"))
-    fields = distinct.select("leaf", "line_key", "tokens", "documents", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    constants = fields.groupBy("leaf", "position", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents).drop("n")
-    templates = (
-        fields.join(constants, ["leaf", "position", "token"])
-        .groupBy("leaf", "line_key", "tokens")
-        .agg(F.bit_xor(F.xxhash64("position", "token")).alias("template"), F.count("*").alias("constant"))
-        .where(100 * F.col("constant") >= constant_percent * F.col("tokens"))
-        .select("leaf", "line_key", "template")
-    )
-    held = holders.select("leaf", "line_key", "doc_id").join(templates, ["leaf", "line_key"])
-    recurring = held.select("leaf", "template", "doc_id").distinct().groupBy("leaf", "template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"))
-    return templates.join(recurring.where(F.col("n") >= min_documents), ["leaf", "template"]).select("line_key", "first_doc")
+    holders = lines.join(leaves, "leaf").groupBy("line_key", "doc_id").agg(F.first("line").alias("line"), F.first("tokens").alias("tokens")).checkpoint()
+    distinct = holders.groupBy("line_key").agg(F.first("line").alias("line"), F.first("tokens").alias("tokens"), F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
+
+    branches = _branches(distinct)
+    sizes = branches.groupBy("leaf").agg(F.sum("documents").alias("size"), F.count("*").alias("kinds"))
+    branches = branches.join(sizes.where((F.col("size") >= min_documents) & (F.col("kinds") > 1)).drop("kinds"), "leaf")
+    marks = branches.select("leaf", "size", "documents", F.explode("marks").alias("mark")).groupBy("leaf", "size", "mark").agg(F.sum("documents").alias("n"))
+    constants = marks.where(2 * F.col("n") > F.col("size")).groupBy("leaf").agg(F.collect_list("mark").alias("constants"))
+    shared = F.size(F.array_intersect("marks", "constants"))
+    alike = branches.join(constants, "leaf").where(100 * (F.col("depth") + shared) >= constant_percent * F.col("tokens")).select("line_key", "depth", "leaf")
+    held = holders.select("line_key", "doc_id").join(alike, "line_key").select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
+
+    templates = alike.join(held.where(F.col("n") >= min_documents).select("leaf"), "leaf").select("line_key", "depth", "leaf")
+    whole = distinct.where(F.col("documents") >= min_documents).select("line_key", (F.col("tokens") + max(DEPTHS)).alias("depth"), F.col("line_key").alias("leaf"))
+    chosen = templates.union(whole).groupBy("line_key").agg(F.min_by("leaf", "depth").alias("template")).join(distinct.select("line_key", "first_doc"), "line_key").checkpoint()
+    return chosen.drop("first_doc").join(chosen.groupBy("template").agg(F.min("first_doc").alias("first_doc")), "template").select("line_key", "first_doc")
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, constant_percent: int = CONSTANT_PERCENT) -> DataFrame:

@@ -226,6 +226,16 @@ def test_recurring_lines_stay_in_one_document(spark, nothing):
     assert templates.drop_recurring_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("n", [200, 20_000])
+def test_a_template_is_found_in_small_and_large_corpora(spark, n):
+    """Made-up author lines with two variable fields, among other lines that begin alike."""
+    rng = random.Random(3)
+    rows = [(i, f"This article was written by Name{chr(97 + i % 10)}{chr(97 + i // 10 % 10)} for the Part{chr(97 + rng.randrange(25))}{chr(97 + rng.randrange(2))} section", None, None) for i in range(n)]
+    rows += [(n + i, f"This article was {' '.join(made_up_words(rng, 7))}", None, None) for i in range(2 * n)]
+    found = templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA))
+    assert [r.doc_id for r in found.where("n_dropped = 0").orderBy("doc_id").collect()] == [0, *range(n, 3 * n)]
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     """Made-up captures of one page under several spellings of its address."""
     at = lambda hour: datetime(2024, 1, 1, hour)
