@@ -6,7 +6,9 @@ position if more than half of the leaf's lines have it there, counting a line on
 document, and any other is a variable field. So a template is the same in a small and a
 large corpus, and the deeper leaves find it where others begin alike.
 
-A line is of its leaf's template if it is mostly made of the constants. A template or a
+A line is of its leaf's template if most tokens after the leading ones are constants. With
+fewer than `MIN_LATER_TOKENS` of them only the whole line counts, as different short
+sentences often begin alike. A template or a
 whole line in `MIN_DOCUMENTS` documents or more is boilerplate: it stays in the smallest
 document that has it and is dropped from all others. A line of several templates goes with
 that of the fewest leading tokens.
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 #: Leading tokens that lines of a leaf share.
 DEPTHS = (3, 4, 5)
+MIN_LATER_TOKENS = 3
 MIN_TOKENS = 4
 MIN_DOCUMENTS = 10
-#: Least share of constant tokens, in percent, of a line that belongs to a template.
+#: Least share of constant tokens, in percent, after the leading ones of a line that belongs to a template.
 CONSTANT_PERCENT = 60
 
 
@@ -45,7 +48,7 @@ def _branches(lines: DataFrame) -> DataFrame:
     branches = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.xxhash64(F.lit(d), "tokens", F.substring_index("line", " ", d)).alias("leaf")) for d in DEPTHS)))
     marks = F.transform(F.split("line", " "), lambda token, i: F.xxhash64(i, token))
     found = lines.select("line_key", "tokens", "documents", marks.alias("marks"), branches.alias("branch")).select("line_key", "tokens", "documents", "marks", "branch.*")
-    return found.where(F.col("tokens") > F.col("depth")).withColumn("marks", F.slice("marks", F.col("depth") + 1, F.greatest(F.col("tokens") - F.col("depth"), F.lit(0))))
+    return found.where(F.col("tokens") >= F.col("depth") + MIN_LATER_TOKENS).withColumn("marks", F.slice("marks", F.col("depth") + 1, F.greatest(F.col("tokens") - F.col("depth"), F.lit(0))))
 
 
 def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, constant_percent: int = CONSTANT_PERCENT) -> DataFrame:
@@ -62,7 +65,7 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, co
     marks = branches.select("leaf", "size", "documents", F.explode("marks").alias("mark")).groupBy("leaf", "size", "mark").agg(F.sum("documents").alias("n"))
     constants = marks.where(2 * F.col("n") > F.col("size")).groupBy("leaf").agg(F.collect_list("mark").alias("constants"))
     shared = F.size(F.array_intersect("marks", "constants"))
-    alike = branches.join(constants, "leaf").where(100 * (F.col("depth") + shared) >= constant_percent * F.col("tokens")).select("line_key", "depth", "leaf")
+    alike = branches.join(constants, "leaf").where(100 * shared >= constant_percent * F.size("marks")).select("line_key", "depth", "leaf")
     held = holders.select("line_key", "doc_id").join(alike, "line_key").select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
 
     templates = alike.join(held.where(F.col("n") >= min_documents).select("leaf"), "leaf").select("line_key", "depth", "leaf")

@@ -236,6 +236,14 @@ def test_a_template_is_found_in_small_and_large_corpora(spark, n):
     assert [r.doc_id for r in found.where("n_dropped = 0").orderBy("doc_id").collect()] == [0, *range(n, 3 * n)]
 
 
+def test_short_sentences_that_begin_alike_stay(spark):
+    endings = ["way out.", "such thing.", "free lunch.", "going back.", "other way."]
+    rows = [(i, f"There is no {endings[i % 5]}", None, None) for i in range(20)]
+    rows += [(i, "There is no page here.", None, None) for i in range(20, 60)]
+    found = templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA))
+    assert [r.doc_id for r in found.where("n_dropped = 0").orderBy("doc_id").collect()] == list(range(21))
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     """Made-up captures of one page under several spellings of its address."""
     at = lambda hour: datetime(2024, 1, 1, hour)
