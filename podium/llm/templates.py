@@ -8,13 +8,13 @@ large corpus, and the deeper leaves find it where others begin alike.
 
 A line is of its leaf's template if most tokens after the leading ones are constants. With
 fewer than `MIN_LATER_TOKENS` of them only the whole line counts, as different short
-sentences often begin alike. A template or a
-whole line in `MIN_DOCUMENTS` documents or more is boilerplate: it stays in the smallest
-document that has it and is dropped from all others. A line of several templates goes with
-that of the fewest leading tokens.
+sentences often begin alike. A template or a whole line in `MIN_DOCUMENTS` documents or more
+is boilerplate: it stays in the smallest document that has it and is dropped from all others.
+A line of several templates goes with that of the fewest leading tokens.
 
-Lines of fewer than `MIN_TOKENS` tokens repeat by chance and stay. A null text has no
-lines; rows without a doc_id stay as they are. Repeated rows of a doc_id are one document.
+Lines of fewer than `MIN_TOKENS` tokens without a letter stay: they are blank lines, rulers,
+brackets or bare numbers, which one template would mix up. A null text has no lines; rows
+without a doc_id stay as they are. Repeated rows of a doc_id are one document.
 """
 
 from __future__ import annotations
@@ -37,10 +37,10 @@ def _masked(text: Column) -> Column:
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, leaf, tokens) of every line with at least `MIN_TOKENS` tokens."""
+    """(doc_id, line_no, line, leaf, tokens) of every line but short ones without a letter."""
     lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(_masked(F.col("text")), "\n")).alias("line_no", "line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("tokens", tokens).where(F.col("tokens") >= MIN_TOKENS).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
+    return lines.withColumn("tokens", tokens).where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}")).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
 
 
 def _branches(lines: DataFrame) -> DataFrame:

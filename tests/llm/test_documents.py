@@ -244,6 +244,12 @@ def test_short_sentences_that_begin_alike_stay(spark):
     assert [r.doc_id for r in found.where("n_dropped = 0").orderBy("doc_id").collect()] == list(range(21))
 
 
+def test_short_footers_stay_in_one_document(spark):
+    rows = [(i, f"{i}\n\nHome\nAll rights reserved.\n}}", None, None) for i in range(12)]
+    found = templates.drop_recurring_lines(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: f"{i}\n\n}}" if i else rows[0][1] for i in range(12)}
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     """Made-up captures of one page under several spellings of its address."""
     at = lambda hour: datetime(2024, 1, 1, hour)
