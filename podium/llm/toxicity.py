@@ -45,13 +45,28 @@ _WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else b + 32
 _known: dict[str, dict[bytes, float]] = {}
 
 
+def _parts(word: bytes) -> Iterator[bytes]:
+    """The whole word in parts of at most `LONGEST_WORD` bytes, cut between characters."""
+    start = 0
+    while start < len(word):
+        end = start + LONGEST_WORD
+        while end < len(word) and word[end] & 0xC0 == 0x80 and end > start + LONGEST_WORD - 3:
+            end -= 1
+        yield word[start:end]
+        start = end
+
+
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
+    """The words of a text; a longer run, as in scripts without blanks, counts as several words."""
+    words = text.translate(_WORD_BYTES).split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in _parts(word)]
 
 
 def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All bytes of the words with a blank after each, their place in the word, and word bounds."""
-    data = np.frombuffer(b" ".join([w[:LONGEST_WORD] for w in words]) + b" ", np.uint8)
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     first = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
     return data, np.arange(len(data)) - np.repeat(first[:-1], np.diff(first)), first
 

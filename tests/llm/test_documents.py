@@ -6,6 +6,7 @@ import random
 import zlib
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +204,19 @@ def test_trained_filters_separate_held_out_rows(spark, nothing):
         assert score(documents, train(documents, labels.limit(0))).count() == len(rows)
 
 
+def test_text_without_blanks_is_judged_to_its_end():
+    """Made-up phrases stand for ordinary and toxic ones."""
+    ordinary, toxic = "今天天气很好", "你是坏人滚开"
+    seen = [toxicity.words_of((phrase * 30).encode()) for phrase in (ordinary, toxic)]
+    words = sorted({*seen[0], *seen[1]})
+    spelling = toxicity.SpellingModels.fit(words, np.array([[50 * part.count(w) for part in seen] for w in words]))
+    text = (ordinary * 9 + toxic * 9).encode()
+    parts = toxicity.words_of(text)
+    assert b"".join(parts) == text and all(part.decode() for part in parts)
+    evidence = spelling.evidence(parts)
+    assert evidence[0] < 0 < evidence[-1]
+
+
 def test_quality_counts(spark):
     text = "a b c a b c\nx y\nx y\n\n\n #$ é"
     model = quality.QualityModel(quality.np.zeros(3 * quality.BUCKETS + 4), 0.0)
