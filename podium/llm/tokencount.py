@@ -76,14 +76,15 @@ class TokenCounter:
 
     def count_long(self, word: bytes) -> int:
         """Tokens of one word, beginning by beginning."""
-        text, best = b" " + word, [0]
+        text, costs, counts = b" " + word, [0], [0]  # a long word's count could outgrow the low bits of a cost
         for end in range(1, len(text) + 1):
-            cost = best[end - 1] + self.byte_cost
+            cost, count = costs[-1] + (self.byte_cost >> _COUNT_BITS), counts[-1] + 1
             for start in range(max(0, end - self.longest), end):
                 if (piece := self.costs.get(text[start:end])) is not None:
-                    cost = min(cost, best[start] + piece)
-            best.append(cost)
-        return best[-1] & _COUNT
+                    cost, count = min((cost, count), (costs[start] + (piece >> _COUNT_BITS), counts[start] + 1))
+            costs.append(cost)
+            counts.append(count)
+        return counts[-1]
 
     def count(self, words: list[bytes]) -> np.ndarray:
         """Tokens of distinct words given in byte order, at most `LONGEST_SHARED` bytes each."""

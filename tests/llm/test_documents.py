@@ -162,6 +162,11 @@ def test_tokens_are_counted_as_by_scoring_each_word_alone(documents, texts, noth
     assert tokencount.count_tokens(nothing, costs).count() == 0
 
 
+def test_a_word_may_have_over_a_million_tokens():
+    counter = tokencount.TokenCounter(tokencount.rank_costs([b"a"]))
+    assert counter.totals([b"b" * 1_100_000]) == [(1, 1_100_001)]
+
+
 def test_language_model_beats_word_shares(spark, nothing):
     rng = random.Random(3)
     tongues = [made_up_words(rng, 300, letters) for letters in ("abcd", "mnop", "wxyz")]  # three made-up languages
