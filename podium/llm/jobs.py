@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, language_model, neardup, packing, quality, repeats, templates, tokencount, toxicity
+from podium.llm import decontamination, language_model, neardup, packing, phrases, quality, repeats, templates, tokencount, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents without recurring lines."""
     return templates.drop_recurring_lines(table(spark, source_dir, "documents")).select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, source_dir, "documents"))
