@@ -5,9 +5,9 @@ one edge of the graph: the next `LONGEST` words, which join the node of its firs
 that of its last ones. Near a piece's end an edge is shorter. Only the edges are counted:
 a shorter phrase occurs as often as the edges that begin with it carry, piece ends included.
 
-A word pair below the least count is in no candidate, so edges end there too. Which pairs
-reach it is counted first and kept as a bitmap of fixed size; a false hit in it only
-costs an edge that the final counts drop. A phrase that one longer candidate contains at
+Two or three words in a row that stay below the least count are in no candidate, so edges
+end there too. Which of them reach it is counted first and kept as a bitmap of fixed size; a
+false hit in it only costs an edge that the final counts drop. A phrase that one longer candidate contains at
 every occurrence is inside an unbranched path of the graph, which the longest phrases
 stand for, and is left out.
 
@@ -16,7 +16,7 @@ A null text is empty and a null language is `UNKNOWN`. Rows count as often as th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ MIN_COUNT = 100
 TOP = 2_000
 UNKNOWN = "und"
 
-#: Bits of the map of frequent words and pairs: 16 MB, whatever the size of the corpus.
+#: Bits of the map of frequent words, pairs and triples: 16 MB, whatever the size of the corpus.
 MAP_BITS = 1 << 27
 _BITS_OF_ROW = 1 << 15
 #: Counts a task gathers before it passes them on.
@@ -58,14 +58,21 @@ class _Read:
         self.follows = inner & (piece[1:] == piece[:-1])
         self.pairs = mix(self.hashed[:-1] * np.uint64(3) + self.hashed[1:])
 
+    def triples(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first words and the keys of three words in a row of which both pairs are frequent."""
+        follows = self.follows & _known(frequent, self.pairs)
+        at = np.flatnonzero(follows[:-1] & follows[1:])
+        return at, mix(self.pairs[at] * np.uint64(5) + self.hashed[at + 2])
 
-def _place(keys: np.ndarray) -> np.ndarray:
-    """Where a word or pair is in the bitmap."""
-    return (keys & np.uint64(MAP_BITS - 1)).astype(np.int64)
 
+def _known(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has the keys."""
+    place = (keys & np.uint64(MAP_BITS - 1)).astype(np.int64)
+    return (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """(key, n) of the words and word pairs, added up over as many texts as memory allows."""
+
+def _count(batches: Iterator[pa.RecordBatch], keys_of: Callable[[_Read], list[np.ndarray]], limit: int) -> Iterator[pa.RecordBatch]:
+    """(key, n) of some word sequences, added up over as many texts as memory allows."""
     gathered: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:
@@ -74,19 +81,18 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
         return pa.RecordBatch.from_arrays([as_long(keys), pa.array(n)], names=["key", "n"])
 
     for chunk in chunks(batches):
-        read = _Read(chunk)
-        gathered += [read.hashed, read.pairs[read.follows]]
+        gathered += keys_of(_Read(chunk))
         if sum(map(len, gathered)) >= limit:
             yield flush()
     yield flush()
 
 
-def frequent_map(texts: DataFrame, min_count: int, gathered: int = GATHERED) -> np.ndarray:
-    """A bitmap of the words and word pairs that occur `min_count` times or more."""
-    counts = texts.mapInArrow(lambda batches: _count_pairs(batches, gathered), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+def _bitmap(texts: DataFrame, keys_of: Callable[[_Read], list[np.ndarray]], min_count: int, limit: int) -> np.ndarray:
+    """A bitmap of the word sequences that occur `min_count` times or more."""
+    counts = texts.mapInArrow(lambda batches: _count(batches, keys_of, limit), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     place = F.col("key").bitwiseAND(MAP_BITS - 1)
     row, bit = F.floor(place / _BITS_OF_ROW).cast("int"), place % _BITS_OF_ROW
-    found = counts.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    found = counts.where(F.col("n") >= min_count).select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
     out = np.zeros(MAP_BITS // 8, np.uint8)
     for row, bits in zip(found["row"].to_pylist(), found["bits"]):
         part = np.frombuffer(bits.as_buffer(), np.uint8)
@@ -94,6 +100,13 @@ def frequent_map(texts: DataFrame, min_count: int, gathered: int = GATHERED) ->
     return out
 
 
+def frequent_map(texts: DataFrame, min_count: int, limit: int = GATHERED) -> np.ndarray:
+    """A bitmap of the single words and of two and three words in a row that occur `min_count` times or more."""
+    pairs = _bitmap(texts, lambda read: [read.hashed, read.pairs[read.follows]], min_count, limit)
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    return pairs | _bitmap(texts, lambda read: [read.triples(shared.value)[1]], min_count, limit)
+
+
 def spans_as_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The given byte spans as an array of strings."""
     offsets = np.append(0, np.cumsum(ends - starts))
@@ -104,19 +117,18 @@ def spans_as_text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.
 def _edges_of(read: _Read, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first word, number of words, key) of every edge, and of every frequent word on its own."""
 
-    def known(keys: np.ndarray) -> np.ndarray:
-        place = _place(keys)
-        return (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-
-    follows = np.append(read.follows & known(read.pairs), np.zeros(LONGEST, bool))
     n = len(read.hashed)
+    follows = np.zeros((2, n + LONGEST), bool)
+    follows[0, : len(read.follows)] = read.follows & _known(frequent, read.pairs)
+    at, triples = read.triples(frequent)
+    follows[1, at[_known(frequent, triples)] + 1] = True
     length, key, open_ = np.ones(n, np.int64), read.hashed.copy(), np.ones(n, bool)
     for k in range(1, LONGEST):
-        open_ &= follows[k - 1 : n + k - 1]
+        open_ &= follows[min(k - 1, 1), k - 1 : n + k - 1]
         at = np.flatnonzero(open_)
         length[at] += 1
         key[at] = mix(key[at] * np.uint64(3) + read.hashed[at + k])
-    edges, words = np.flatnonzero(length > 1), np.flatnonzero(known(read.hashed))
+    edges, words = np.flatnonzero(length > 1), np.flatnonzero(_known(frequent, read.hashed))
     return np.append(edges, words), np.append(length[edges], np.ones(len(words), np.int64)), np.append(key[edges], read.hashed[words])
 
 
