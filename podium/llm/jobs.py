@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, language_model, neardup, packing, phrases, quality, repeats, templates, tokencount, toxicity
+from podium.llm import decontamination, jaccard, language_model, neardup, packing, phrases, quality, repeats, templates, tokencount, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def boilerplate_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(table(spark, source_dir, "documents"))
+
+
+def similar_text_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents connected by links of 90 % shared three-word shingles."""
+    return jaccard.linked_components(table(spark, source_dir, "documents"))
