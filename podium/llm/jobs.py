@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, jaccard, language_model, neardup, packing, phrases, quality, repeats, templates, tokencount, toxicity
+from podium.llm import alignment, decontamination, jaccard, language_model, neardup, packing, phrases, quality, repeats, templates, tokencount, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,10 @@ def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_text_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents connected by links of 90 % shared three-word shingles."""
     return jaccard.linked_components(table(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, byte_vocabulary: str | None = None, piece_vocabulary: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in each document."""
+    tokenizer = Path(vocabulary("byte_bpe_50k.json", byte_vocabulary)).read_text(encoding="utf-8")
+    model = Path(vocabulary("piece_bpe_32k.model", piece_vocabulary)).read_bytes()
+    return alignment.align_tokens(table(spark, source_dir, "documents"), tokenizer, model)
