@@ -22,18 +22,19 @@ import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.text import chunks
+from podium.llm.text import LOWER, Chunk, byte_hash, byte_table, chunks
+from podium.llm.wordids import WordIds
 
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 17
 END_ID = 1
 POOL_TOKENS = 1 << 21
-CACHED_WORDS = 250_000
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -41,54 +42,56 @@ PIECE_SCHEMA = (
 )
 
 _ID_BYTES = 4
-_PUNCTUATION = string.punctuation.encode()
-_encoders: dict[int, WordEncoder] = {}
+_PUNCTUATION = byte_table(string.punctuation.encode())
+_LETTER = byte_table(string.ascii_letters.encode())
+_encoders: dict[int, TextEncoder] = {}
 
 
-class WordEncoder:
-    """Token ids of whitespace-separated words, as little-endian 32-bit numbers.
+class TextEncoder:
+    """Token ids of whole texts, as little-endian 32-bit numbers, from those of known words.
 
     The tokenizer must drop white space and never join words across it, nor a letter with
-    the punctuation after it. A text's ids are then its words' ids in a row, and most
-    words' ids are those of a known word and of a known ending. Ids of words stay in
-    memory, up to a bound.
+    the punctuation after it. A text's ids are then those of its words in a row, with the
+    punctuation at a word's end as a word of its own.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         self._lowers = '"Lowercase"' in tokenizer_json
-        self._known: dict[bytes, bytes] = {}
-
-    def _words(self, text: bytes) -> list[bytes]:
-        """The words; in small letters where the tokenizer ignores case and no special token occurs."""
-        return (text.lower() if self._lowers and b"<|" not in text else text).split()
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return {w: b"".join([i.to_bytes(_ID_BYTES, "little") for i in e.ids]) for w, e in zip(words, coded)}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [self._words(text) for text in texts]
-        known, parts = self._known, {}
-        for word in set().union(*split).difference(known):
-            stem = word.rstrip(_PUNCTUATION)
-            whole = b"<|" in word or not stem[-1:].isalpha()
-            parts[word] = (word,) if whole or stem == word else (stem, word[len(stem) :])
-        fresh = self._encode_words(sorted({p for pair in parts.values() for p in pair}.difference(known)))
-        fresh.update({w: b"".join([known[p] if p in known else fresh[p] for p in pair]) for w, pair in parts.items() if len(pair) > 1})
-        if len(known) + len(fresh) <= CACHED_WORDS:
-            known.update(fresh)
-            return [b"".join([known[w] for w in words]) for words in split]
-        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in split]
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
+
+        def encode(words: list[bytes]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+
+        self._table = WordIds(encode)
+
+    def encode(self, chunk: Chunk, end_id: int) -> list[bytes]:
+        """The ids of every text, then `end_id`."""
+        texts = chunk.rows.num_rows
+        special = np.zeros(texts, bool)
+        at = np.flatnonzero((chunk.data[:-1] == ord("<")) & (chunk.data[1:] == ord("|")))
+        special[np.searchsorted(chunk.offsets, at, "right") - 1] = True
+        data = chunk.data
+        if self._lowers:  # the names of special tokens keep their case
+            data = np.where(np.repeat(special, np.diff(chunk.offsets)), data, LOWER[data])
+        words = chunk.words(data=data)
+        last = np.maximum.accumulate(np.where(_PUNCTUATION[data], -1, np.arange(len(data))))[words.ends - 1] if len(words.ends) else words.ends
+        cut = (last >= words.starts) & (last < words.ends - 1) & ~special[words.owner()]
+        cut[cut] = _LETTER[data[last[cut]]]
+        starts, ends = (np.sort(np.append(side, last[cut] + 1)) for side in (words.starts, words.ends))
+        entries = self._table.entries(byte_hash(data)(starts, ends), lambda i: data[starts[i] : ends[i]].tobytes())
+        stops = np.append(0, np.cumsum(self._table.counts(entries)))[np.searchsorted(starts, chunk.offsets[1:])]
+        ids = np.insert(self._table.ids(entries).astype("<u4"), stops, end_id).tobytes()
+        stops = (_ID_BYTES * (stops + np.arange(1, texts + 1))).tolist()
+        return [ids[a:b] for a, b in zip([0, *stops], stops)]
+
+
+def _encoder(tokenizer_json: str) -> TextEncoder:
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
+        _encoders[key] = TextEncoder(tokenizer_json)
     return _encoders[key]
 
 
@@ -147,12 +150,10 @@ def step_groups(sizes: list[int], step_tokens: int) -> list[int]:
 def pack_documents(documents: DataFrame, tokenizer_json: str, contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS, pool_tokens: int = POOL_TOKENS) -> DataFrame:
     """One row per piece of a document in a sequence (`PIECE_SCHEMA`).
 
-    `tokenizer_json`: the tokenizer file's content (see `WordEncoder`). `start` and
+    `tokenizer_json`: the tokenizer file's content (see `TextEncoder`). `start` and
     `length` place the piece in its document's ids, `offset` in its sequence. Group and
     sequence numbers are unique over all partitions.
     """
-    end = END_ID.to_bytes(_ID_BYTES, "little")
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = _encoder(tokenizer_json), Packer(contexts)
         base = TaskContext.get().partitionId() << 36
@@ -182,11 +183,10 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, contexts: tuple[in
         names = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
         pooled = 0
         for chunk in chunks(batches):
-            texts = encoder.encode([chunk.text(i) for i in range(chunk.rows.num_rows)])
-            for doc_id, ids in zip(chunk.rows.column(0).to_pylist(), texts):
+            for doc_id, ids in zip(chunk.rows.column(0).to_pylist(), encoder.encode(chunk, END_ID)):
                 number = numbers["document"] = numbers["document"] + 1
-                held[number] = (doc_id, ids + end)
-                tokens = len(ids) // _ID_BYTES + 1
+                held[number] = (doc_id, ids)
+                tokens = len(ids) // _ID_BYTES
                 done.extend(packer.add(number, tokens))
                 pooled += tokens
             if pooled >= pool_tokens:
