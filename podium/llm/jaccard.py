@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from podium.llm.neardup import shingle_sets
 from podium.llm.text import as_long, chunks, mix
 from podium.operators.components import connected_components
+from podium.operators.transform import checked_broadcast
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 90
@@ -37,6 +38,8 @@ BUNDLE = 32
 #: Parts that are equal in both sets beyond the one that is needed. Sets with at most as many
 #: empty parts leave them out, as those would bring together all short sets.
 SPARE = 3
+#: Numbers of documents that go to every task, at eight bytes each; more are joined by a shuffle.
+BROADCAST_NODES = 4_000_000
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +111,7 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
         for chunk in chunks(batches):
             yield pa.RecordBatch.from_arrays([chunk.rows.column(0), pa.array([s.tobytes() for s in shingle_sets(chunk, size)], pa.binary())], names=["node", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(nodes, BROADCAST_NODES), F.col("doc_id") == F.col("node"), "left_semi")
     return texts.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
@@ -177,13 +180,14 @@ def linked_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     keyed = keyed_sets(documents, size, percent).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     nodes = keyed.where("n_shingles > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "keys"), "doc_id").alias("first"))
-    nodes = nodes.select(*same, F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys")).checkpoint()
-    members = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    nodes = nodes.select(*same, F.col("first.doc_id").alias("node"), F.col("first.keys").alias("keys"))
+    members = nodes.select("node", F.explode("keys").alias("key"))
     members = members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").checkpoint()
 
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     leaders = members.join(company, "node").groupBy("key").agg(F.max(F.struct("company", (-F.col("node")).alias("order"))).alias("top"))
-    crowds = members.join(leaders.select("key", (-F.col("top.order")).alias("leader")), "key").select("leader", "node", "n_shingles").distinct().checkpoint()
+    crowds = members.join(leaders.select("key", (-F.col("top.order")).alias("leader")), "key").select("leader", "node").distinct()
+    crowds = crowds.join(keyed.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node").checkpoint()
     sizes = crowds.groupBy("leader").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("n")).where("n > 1")
     blocks = sizes.select("leader", F.ceil(F.col("shingles") / block_shingles).cast("int").alias("blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -208,5 +212,6 @@ def linked_components(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     across = joined(asking.union(asked), "turn")
     groups = connected_components(links.union(across).toDF("a", "b"))
 
-    found = nodes.select(*same, "node").join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    nodes = keyed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
+    found = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return keyed.drop("keys").join(found, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
