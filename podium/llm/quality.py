@@ -105,14 +105,18 @@ def features(chunk: Chunk, words: Words, hashed: np.ndarray, counts: dict[str, n
     code = np.zeros(max(0, size - _CHARACTERS + 1), np.uint32)
     for k in range(_CHARACTERS):
         code |= chunk.data[k : k + len(code)].astype(np.uint32) << np.uint32(8 * k)
-    code *= np.uint32(0x9E3779B1)
+    inside = np.ones(size, bool)
+    for k in range(1, _CHARACTERS):
+        inside[np.maximum(chunk.offsets[1:] - k, chunk.offsets[:-1])[np.diff(chunk.offsets) > 0]] = False  # would reach into the next text
+    inside = np.flatnonzero(inside[: len(code)])
+    code = code[inside] * np.uint32(0x9E3779B1)
     code >>= np.uint32(32 - BUCKETS.bit_length() + 1)
     n = np.maximum(counts["n_words"], 1)
     ratios = np.stack([counts["n_symbols"] / n, counts["n_dup_lines"] / n, counts["n_repeat_words"] / n, counts["word_chars"] / n / 10], axis=1)
     return [
         ((hashed >> shift).astype(np.int64), words.first),
         (buckets, np.searchsorted(pairs, words.first)),
-        (code, np.minimum(chunk.offsets, len(code))),
+        (code, np.searchsorted(inside, chunk.offsets)),
     ], np.minimum(ratios, 3)
 
 

@@ -1,7 +1,7 @@
 """Drop recurring lines by the templates of a fixed-depth parse tree, in built-in functions.
 
 The tree routes a line by its number of tokens and its first tokens, as many as each of
-`DEPTHS`; runs of digits count as one field. In a leaf, a token is a constant of its
+`DEPTHS`; runs of digits count as one field, unless a line has more numbers than words. In a leaf, a token is a constant of its
 position if more than half of the leaf's lines have it there, counting a line once per
 document, and any other is a variable field. So a template is the same in a small and a
 large corpus, and the deeper leaves find it where others begin alike.
@@ -12,8 +12,9 @@ sentences often begin alike. A template or a whole line in `MIN_DOCUMENTS` docum
 is boilerplate: it stays in the smallest document that has it and is dropped from all others.
 A line of several templates goes with that of the fewest leading tokens.
 
-Lines of fewer than `MIN_TOKENS` tokens without a letter stay: they are blank lines, rulers,
-brackets or bare numbers, which one template would mix up. A null text has no lines; rows
+A line with more numbers than words, or without a letter, is data or a ruler. It has no
+template and recurs only as a whole, with the same numbers; with fewer than `MIN_TOKENS`
+tokens and no letter it stays anyway. A null text has no lines; rows
 without a doc_id stay as they are. Repeated rows of a doc_id are one document.
 """
 
@@ -31,23 +32,29 @@ MIN_DOCUMENTS = 10
 CONSTANT_PERCENT = 60
 
 
-def _masked(text: Column) -> Column:
-    """The text with blanks unified and digit runs as one field."""
-    return F.regexp_replace(F.translate(text, "\t\r\f\u000b", "    "), "[0-9]+", "0")
+def _is_text(line: Column) -> Column:
+    """Whether the line has letters, and at least as many tokens with letters as with digits."""
+    return line.rlike(r"\p{L}") & (~line.rlike("[0-9]") | (F.regexp_count(line, F.lit(r"\p{L}[^ ]*")) >= F.regexp_count(line, F.lit("[0-9][^ ]*"))))
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, leaf, tokens) of every line but short ones without a letter."""
-    lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(_masked(F.col("text")), "\n")).alias("line_no", "line"))
+    """(doc_id, line_no, line, leaf, tokens) of every line but short ones without a letter.
+
+    Blanks are unified, and the digit runs of a line of text are one field.
+    """
+    spaced = F.split(F.translate("text", "\t\r\f\u000b", "    "), "\n")
+    lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(spaced).alias("line_no", "line"))
+    masked = F.when(F.col("line").rlike("[0-9]") & _is_text(F.col("line")), F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("tokens", tokens).where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}")).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
+    lines = lines.withColumn("line", masked).withColumn("tokens", tokens)
+    return lines.where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}")).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
 
 
 def _branches(lines: DataFrame) -> DataFrame:
     """The lines once for each depth of the tree: leaf and `marks`, a hash of each later token and its place."""
     branches = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.xxhash64(F.lit(d), "tokens", F.substring_index("line", " ", d)).alias("leaf")) for d in DEPTHS)))
     marks = F.transform(F.split("line", " "), lambda token, i: F.xxhash64(i, token))
-    found = lines.select("line_key", "tokens", "documents", marks.alias("marks"), branches.alias("branch")).select("line_key", "tokens", "documents", "marks", "branch.*")
+    found = lines.where(_is_text(F.col("line"))).select("line_key", "tokens", "documents", marks.alias("marks"), branches.alias("branch")).select("line_key", "tokens", "documents", "marks", "branch.*")
     return found.where(F.col("tokens") >= F.col("depth") + MIN_LATER_TOKENS).withColumn("marks", F.slice("marks", F.col("depth") + 1, F.greatest(F.col("tokens") - F.col("depth"), F.lit(0))))
 
 
