@@ -111,3 +111,8 @@ def composite_key(columns: Iterable[str | Column], sep: str = "_") -> Column:
             parts.append(F.lit(sep))
         parts.append(_col(c).cast("string"))
     return F.concat(*parts)
+
+
+def plain_name(column: str) -> Column:
+    """A name in lower case, without white space at its ends and with single spaces inside."""
+    return F.trim(F.regexp_replace(F.lower(column), r"(?U)\s+", " "))

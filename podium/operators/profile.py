@@ -135,7 +135,10 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
-    """(partitions, rows): how many partitions hold rows and how many rows in all."""
+    """(partitions, rows): how many partitions of df hold rows, and how many rows in all.
+
+    Rows are counted where they lie: only one count per partition moves.
+    """
     per_partition = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("n"))
     return per_partition.agg(
         F.count(F.lit(1)).alias("partitions"),

@@ -14,7 +14,7 @@ from podium import schemas
 from podium.functions.columns import composite_key as composite_key_expr
 from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
-from podium.plans import analysis, quality, reports
+from podium.plans import analysis, athletes, quality, reports
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import (
     clean_stored_table,
@@ -24,7 +24,7 @@ from podium.plans.job import (
     stored_row_counts,
     stored_stages,
 )
-from podium.sources.tables import read_csv, redistribute, save_table, scratch_path, stable_path, write_csv
+from podium.sources.tables import read_csv, save_table, scratch_path, stable_path, write_csv
 
 DEFAULT_ATHLETE_ID = 704
 
@@ -425,8 +425,8 @@ def missing_measure_imputation(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def partition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-empty partitions and rows of the clean table spread over four partitions."""
-    return profile.partition_profile(redistribute(stored_clean(spark, source_dir), 4))
+    """Non-empty partitions and rows of the stored clean table as it lies."""
+    return profile.partition_profile(stored_clean(spark, source_dir))
 
 
 def athlete_identity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,3 +482,23 @@ def athlete_identity_resolution(spark: SparkSession, source_dir: str) -> DataFra
 def medal_forecast_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast and actual medals of each region at the latest Games."""
     return analysis.medal_forecast_by_region(stored_clean(spark, source_dir))
+
+
+def misspelled_athlete_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names one or two letters apart that may belong to one person."""
+    return athletes.misspelled_athlete_names(stored_clean(spark, source_dir))
+
+
+def career_survival_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long careers last in each sport, open ones allowed for."""
+    return athletes.career_survival_by_sport(stored_clean(spark, source_dir))
+
+
+def events_entered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of events that the same athletes enter at one Games."""
+    return athletes.events_entered_together(stored_clean(spark, source_dir))
+
+
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the clean table that determine others."""
+    return athletes.column_dependencies(stored_clean(spark, source_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium import schemas
-from podium.functions.columns import missing_or_equal, parse_decimal, parse_whole
+from podium.functions.columns import missing_or_equal, parse_decimal, parse_whole, plain_name
 from podium.operators.components import connected_components
 from podium.operators.profile import (
     distinct_counts,
@@ -309,10 +309,9 @@ def athlete_identity_resolution(clean: DataFrame) -> DataFrame:
     birth year, and that to the smallest one of the next year, so the links number no more
     than the IDs' names even where thousands share one.
     """
-    name = F.trim(F.regexp_replace(F.lower("Name"), r"(?U)\s+", " "))
     known = clean.where("ID IS NOT NULL AND Name IS NOT NULL AND Sex IS NOT NULL AND Year IS NOT NULL AND Age IS NOT NULL")
     person = ["name", "sex", "born"]
-    named = known.select("ID", name.alias("name"), F.col("Sex").alias("sex"), (F.col("Year") - F.col("Age")).alias("born")).distinct()
+    named = known.select("ID", plain_name("Name").alias("name"), F.col("Sex").alias("sex"), (F.col("Year") - F.col("Age")).alias("born")).distinct()
     first = named.groupBy(*person).agg(F.min("ID").alias("first_id"), F.count(F.lit(1)).alias("holders"))
     same_year = named.join(first.where("holders > 1"), person).select(F.col("ID").alias("a"), F.col("first_id").alias("b"))
     by_birth = Window.partitionBy("name", "sex").orderBy("born")

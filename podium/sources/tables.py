@@ -178,21 +178,19 @@ def update_table(
     Each statement is (assignments, where): columns set to new values on rows
     where the predicate is true. Within a statement every assignment reads
     the old row; statements apply in order; a NULL predicate leaves the row
-    alone. All statements are fused into one rewrite: the new version is staged
-    as Parquet beside the table, then copied over it, and the staging folder is
-    removed. When no row matches any predicate, the table is left as it is.
-
-    A run may stop at any point. If it stopped while copying, the table is
-    incomplete and the staged version is whole: the next update copies it again
-    first. An unfinished staging folder is written anew.
+    alone. All statements are fused into one rewrite, which is written once: the new
+    version goes to a hidden folder inside the table's and then changes places with the
+    old one, which stays there until the next update. When no row matches any predicate,
+    the table is left as it is.
+
+    A run may stop at any point. The table is whole until the new version is, and the
+    next update completes an exchange that had begun (see `finish_update`). One writer at
+    a time is assumed.
     """
-    staging = f"{path.rstrip('/')}.next"
-    interrupted = exists(spark, staging)
-    if exists(spark, f"{staging}/_SUCCESS") and not exists(spark, f"{path}/_SUCCESS"):
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    finish_update(spark, path)
     current = spark.read.parquet(path)
     predicates = [where for _, where in updates]
-    if updates and not interrupted and all(p is not None for p in predicates):
+    if updates and all(p is not None for p in predicates):
         touched = predicates[0]
         for p in predicates[1:]:
             touched = touched | p
@@ -209,13 +207,36 @@ def update_table(
                 for c in updated.columns
             ]
         )
-    # The table's own files must no longer be read when it is overwritten.
-    updated.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staging)
+    table = path.rstrip("/")
+    updated.write.mode("overwrite").parquet(f"{table}/{_OTHER_VERSION}")
+    _rename(spark, f"{table}/{_OTHER_VERSION}", f"{table}.next")
+    finish_update(spark, path)
     return spark.read.parquet(path)
 
 
+# Spark's readers pass over names that begin with an underscore.
+_OTHER_VERSION = "_previous"
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    (old_path, store), (new_path, _) = _path_in_store(spark, old), _path_in_store(spark, new)
+    if not store.rename(old_path, new_path):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def finish_update(spark: SparkSession, path: str) -> None:
+    """Put the new version of a stored table in place if an update stopped before it did.
+
+    A new version leaves the table's folder only once it is whole, so one found beside the
+    table is valid. The old version moves into its hidden folder first.
+    """
+    table = path.rstrip("/")
+    if exists(spark, f"{table}.next"):
+        if exists(spark, table):
+            _rename(spark, table, f"{table}.next/{_OTHER_VERSION}")
+        _rename(spark, f"{table}.next", table)
+
+
 def save_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Store df as the catalog table `name` with its files at path, replacing both.
 
@@ -239,13 +260,16 @@ def update_named_table(
 def replace_groups(df: DataFrame, path: str, column: str) -> None:
     """Replace the groups of a stored table that df has rows of, and keep all others.
 
-    The table at path is partitioned by `column`; it is created if it doesn't exist.
+    The table at path is partitioned by `column`; it is created if it doesn't exist. Folders
+    are named by a marked copy of the value in `<column>_group`, as an empty text would
+    come back from a folder's name as NULL.
     Only the partitions of df are rewritten, so the cost follows the delivery, not the
     table, and writing the same rows again changes nothing. Rows are gathered by group
     before the write, and a large group is split over several tasks.
     """
-    gathered = df.hint("rebalance", column)
-    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    folder = f"{column}_group"
+    gathered = df.withColumn(folder, F.concat(F.lit("g"), F.col(column).cast("string"))).hint("rebalance", folder)
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:

@@ -10,6 +10,7 @@ from podium import schemas
 from podium.plans import job, jobs
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import STEPS, STORED_TABLES, apply_delivery, clean_stored_table, run_curation, store_named_curation
+from podium.operators.profile import partition_profile
 from podium.sources.tables import exists, read_csv, save_table, update_table, write_csv
 from tests.conftest import data_dir
 from tests.expected_sql import as_multiset
@@ -229,3 +230,31 @@ def test_delivery_replaces_its_games_only(spark, scratch):
     apply_delivery(spark, raw.withColumn("Medal", F.when(latest, "NA").otherwise(F.col("Medal"))), regions, hosts, path)
     for _ in range(2):
         assert as_multiset(apply_delivery(spark, raw.where(latest), regions, hosts, path).collect()) == expected
+
+
+@pytest.mark.parametrize("stopped_at", ["writing", "moved out", "old version moved"])
+def test_update_is_recovered_from_a_stop_at_any_step(spark, scratch, stopped_at):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        path = f"{scratch}/t"
+        spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string").write.parquet(path)
+        update_table(spark, path, [({"v": F.lit("y")}, F.col("k") == 1)])
+        new = spark.read.parquet(path).withColumn("v", F.when(F.col("k") == 2, "z").otherwise(F.col("v")))
+        new.write.mode("overwrite").parquet(f"{path}/_previous")
+        if stopped_at != "writing":
+            os.rename(f"{path}/_previous", f"{path}.next")
+        if stopped_at == "old version moved":
+            os.rename(path, f"{path}.next/_previous")
+        out = update_table(spark, path, [({"v": F.lit("z")}, F.col("k") == 2), ({"v": F.lit("x")}, F.col("k") == 3)])
+        assert sorted(map(tuple, out.collect())) == [(1, "y"), (2, "z"), (3, "x")]
+        assert os.listdir(scratch) == ["t"] and not os.path.exists(f"{path}/_SUCCESS")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_partition_profile_counts_rows_where_they_lie(spark):
+    df = spark.range(0, 60, 1, 4).where("id >= 15")
+    out = partition_profile(df)
+    assert out.collect() == [(3, 45)]
+    assert "RoundRobin" not in out._jdf.queryExecution().toString()
+    assert partition_profile(df.where("id < 0")).collect() == [(0, 0)]
