@@ -44,9 +44,10 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     """
     spaced = F.split(F.translate("text", "\t\r\f\u000b", "    "), "\n")
     lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(spaced).alias("line_no", "line"))
-    masked = F.when(F.col("line").rlike("[0-9]") & _is_text(F.col("line")), F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line"))
+    lines = lines.withColumn("masked", F.regexp_replace("line", "[0-9]+", "0"))
+    masked = F.when(F.col("masked").contains("0") & ~_is_text(F.col("masked")), F.col("line")).otherwise(F.col("masked"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("line", masked).withColumn("tokens", tokens)
+    lines = lines.withColumn("line", masked).drop("masked").withColumn("tokens", tokens)
     return lines.where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}")).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
 
 
