@@ -42,13 +42,17 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
 
     Blanks are unified, and the digit runs of a line of text are one field.
     """
-    spaced = F.split(F.translate("text", "\t\r\f\u000b", "    "), "\n")
-    lines = documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(spaced).alias("line_no", "line"))
-    lines = lines.withColumn("masked", F.regexp_replace("line", "[0-9]+", "0"))
-    masked = F.when(F.col("masked").contains("0") & ~_is_text(F.col("masked")), F.col("line")).otherwise(F.col("masked"))
+    texts = documents.where("doc_id IS NOT NULL").select("doc_id", F.translate("text", "\t\r\f\u000b", "    ").alias("text"))
+    texts = texts.select("doc_id", "text", F.regexp_replace("text", "[0-9]+", "0").alias("masked"))
+    as_written = F.when(F.col("masked").contains("0"), F.split("text", "\n")).alias("as_written")
+    # Split before the lines are taken apart, not once for each line.
+    lines = texts.select("doc_id", as_written, "masked").select("doc_id", "as_written", F.posexplode(F.split("masked", "\n")).alias("line_no", "line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    lines = lines.withColumn("line", masked).drop("masked").withColumn("tokens", tokens)
-    return lines.where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}")).withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
+    lines = lines.withColumn("tokens", tokens).where((F.col("tokens") >= MIN_TOKENS) | F.col("line").rlike(r"\p{L}"))
+    is_data = F.col("line").contains("0") & ~_is_text(F.col("line"))
+    line = F.when(is_data, F.col("as_written")[F.col("line_no")]).otherwise(F.col("line"))
+    lines = lines.select("doc_id", "line_no", line.alias("line"), "tokens")
+    return lines.withColumn("leaf", F.xxhash64("tokens", F.substring_index("line", " ", DEPTHS[0])))
 
 
 def _branches(lines: DataFrame) -> DataFrame:
