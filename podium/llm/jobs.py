@@ -48,8 +48,9 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Words and unigram tokens of each document."""
-    costs = tokencount.piece_costs(vocabulary("piece_bpe_32k.model", vocabulary_path))
-    return tokencount.count_tokens(table(spark, source_dir, "documents"), costs)
+    documents = table(spark, source_dir, "documents")
+    costs = tokencount.learn_costs(documents, tokencount.pieces_of(vocabulary("piece_bpe_32k.model", vocabulary_path)))
+    return tokencount.count_tokens(documents, costs)
 
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:

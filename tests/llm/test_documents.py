@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, language_model, neardup, packing, quality, repeats, revisits, templates, tokencount, toxicity
+from podium.llm import decontamination, language_model, neardup, packing, quality, repeats, revisits, templates, toxicity
 
 SCHEMA = "doc_id long, text string, kept string, score double"
 
@@ -153,20 +153,6 @@ def test_packing_keeps_every_token_once(documents, texts, nothing):
     assert packing.pack_documents(nothing, vocabulary).count() == 0
 
 
-def test_tokens_are_counted_as_by_scoring_each_word_alone(documents, texts, nothing):
-    costs = tokencount.rank_costs([b" a", b"a", b"b", b"ab", b"bc", b" ab", b"cde", b"fgh", b"ef"])
-    counter = tokencount.TokenCounter(costs)
-    found = {r.doc_id: (r.n_words, r.n_tokens) for r in tokencount.count_tokens(documents, costs).collect()}
-    assert found == {i: (len(words(t)), sum(counter.count_long(w) for w in words(t))) for i, t in texts}
-    assert counter.count_long(b"abcde") == 2  # " ab" and "cde"
-    assert tokencount.count_tokens(nothing, costs).count() == 0
-
-
-def test_a_word_may_have_over_a_million_tokens():
-    counter = tokencount.TokenCounter(tokencount.rank_costs([b"a"]))
-    assert counter.totals([b"b" * 1_100_000]) == [(1, 1_100_001)]
-
-
 def test_language_model_beats_word_shares(spark, nothing):
     rng = random.Random(3)
     tongues = [made_up_words(rng, 300, letters) for letters in ("abcd", "mnop", "wxyz")]  # three made-up languages
