@@ -14,7 +14,7 @@ from podium import schemas
 from podium.functions.columns import composite_key as composite_key_expr
 from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
-from podium.plans import analysis, athletes, quality, reports
+from podium.plans import analysis, athletes, histories, quality, reports, warehouse
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import (
     clean_stored_table,
@@ -502,3 +502,26 @@ def events_entered_together(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the clean table that determine others."""
     return athletes.column_dependencies(stored_clean(spark, source_dir))
+
+
+def entry_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean entries with what was known of athlete and committee in earlier years."""
+    return histories.entry_history_features(stored_clean(spark, source_dir))
+
+
+def implausible_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ages, heights and weights far outside what is usual for the sport and sex."""
+    return histories.implausible_measures(stored_clean(spark, source_dir))
+
+
+def host_country_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The one host country of every Games city, and which lookup found it."""
+    entries, _, hosts = read_inputs(spark, source_dir)
+    return histories.host_country_resolution(entries, hosts)
+
+
+def warehouse_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean entries read back from stored entry and dimension tables, with their keys."""
+    root = stable_path(spark, "warehouse", source_dir)
+    warehouse.store_model(stored_clean(spark, source_dir), root)
+    return warehouse.read_model(spark, root)
