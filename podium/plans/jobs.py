@@ -14,7 +14,7 @@ from podium import schemas
 from podium.functions.columns import composite_key as composite_key_expr
 from podium.operators import profile
 from podium.operators.transform import distinct_values, where_equal, where_present
-from podium.plans import analysis, athletes, histories, quality, reports, warehouse
+from podium.plans import analysis, athletes, histories, quality, ratings, reports, warehouse
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import (
     clean_stored_table,
@@ -525,3 +525,8 @@ def warehouse_model(spark: SparkSession, source_dir: str) -> DataFrame:
     root = stable_path(spark, "warehouse", source_dir)
     warehouse.store_model(stored_clean(spark, source_dir), root)
     return warehouse.read_model(spark, root)
+
+
+def committee_strength_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings of the committees in each sport, from who beat whom."""
+    return ratings.committee_strength_by_sport(stored_clean(spark, source_dir))
