@@ -50,6 +50,8 @@ def test_misspelled_names_are_all_close_pairs(spark):
     expected = {(a, b, edits(a, b), len(ids[a] - {None}), len(ids[b] - {None})) for a, b in near if edits(a, b) <= 2}
     found = [tuple(r) for r in athletes.misspelled_athlete_names(df).collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 50
+    plan = athletes.misspelled_athlete_names(df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(meeting" in plan and "hashpartitioning(sex#" not in plan
 
 
 def test_career_survival_of_a_worked_case(spark):
