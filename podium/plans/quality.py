@@ -23,6 +23,7 @@ from podium.operators.profile import (
 from podium.operators.transform import DEFAULT_BROADCAST_ROWS, checked_broadcast, duplicates
 from podium.plans import reports
 from podium.plans.curation import Curation
+from podium.sources.tables import save_table
 
 # Output name -> column of the 14 profiled cardinalities.
 DISTINCT_PROFILE_COLUMNS = {
@@ -255,12 +256,13 @@ def curation_invariants(c: Curation, clean: DataFrame, spark) -> DataFrame:
 
 
 def store_validated(raw: DataFrame, path: str) -> None:
-    """Write raw entries with their reasons in one pass, split into
-    outcome=valid and outcome=quarantined folders."""
-    validated = with_validation(raw).withColumn(
-        "outcome", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("valid"))
-    )
-    validated.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    """Write raw entries with their reasons, split into outcome=valid and outcome=quarantined folders.
+
+    Each folder has a pass of its own, as one write into both would sort every task's rows.
+    """
+    validated = with_validation(raw)
+    save_table(validated.where(F.size("reasons") == 0), f"{path}/outcome=valid")
+    save_table(validated.where(F.size("reasons") > 0), f"{path}/outcome=quarantined")
 
 
 def validated_schema(raw_schema: T.StructType) -> T.StructType:
