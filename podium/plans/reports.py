@@ -259,15 +259,21 @@ def home_games_medals(clean: DataFrame) -> DataFrame:
 
 def athlete_careers(clean: DataFrame) -> DataFrame:
     """Per athlete ID: names used, first and last year, Games, entries, medals, golds."""
-    return where_present(clean, "ID").groupBy("ID").agg(
-        F.count_distinct(F.col("Name")).alias("names"),
+    # One row per Name and Games first, so that the distinct counts copy those and not every entry.
+    per_games = where_present(clean, "ID").groupBy("ID", "Name", "Games").agg(
         F.min("Year").alias("first_year"),
         F.max("Year").alias("last_year"),
-        F.count_distinct(F.col("Games")).alias("games"),
         F.count(F.lit(1)).alias("entries"),
         F.count(F.col("Medal")).alias("medals"),
         F.count_if(F.col("Medal") == "Gold").alias("golds"),
     )
+    return per_games.groupBy("ID").agg(
+        F.count_distinct(F.col("Name")).alias("names"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.count_distinct(F.col("Games")).alias("games"),
+        *(F.sum(c).alias(c) for c in ("entries", "medals", "golds")),
+    )
 
 
 def games_overview(clean: DataFrame) -> DataFrame:
