@@ -1,6 +1,8 @@
 """Physical plans: lookups broadcast, filters pushed down, no full sort for top-k,
 one aggregation per profile, no Python in the hot path of curation and reports."""
 
+import re
+
 import pytest
 
 from podium.operators.transform import checked_broadcast
@@ -34,8 +36,12 @@ def test_broadcast_needs_a_proven_bound(spark):
 def test_curation_has_one_shuffle_for_dedup(stages):
     text = plan(stages.clean)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # One exchange for the row dedup plus one for the small host lookup.
-    assert text.count("Exchange hashpartitioning") <= 2
+    # One exchange for the rows that may have a copy; the others are of hashes and the small host lookup.
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE", text)
+    assert len(keys) == text.count("Exchange hashpartitioning")
+    names = [re.sub(r"#\d+L?", "", k) for k in keys]
+    assert [k.count(",") for k in names if k.startswith("ID, Name")] == [17]
+    assert {k for k in names if not k.startswith("ID, Name")} == {"City, Country", "__hash", "_groupingexpression"}
 
 
 def test_filter_reaches_the_scan(stages):
