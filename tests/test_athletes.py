@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.operators.dependencies import exceptions_by_part, exceptions_by_value, with_codes
 from podium.plans import athletes
 from podium.plans.medal_report import apply_results
 from tests.test_people_and_forecast import entry
@@ -127,3 +128,27 @@ def test_medal_report_equals_a_recount_after_each_delivery(spark, scratch):
             expected[region] = (len(own), len(won), len({v["ID"] for v in won} - {None}), max(v["Games"] for v in won))
         assert {r.Region: tuple(r)[1:] for r in found.collect()} == expected
     assert spark.read.parquet(f"{scratch}/summary").where(F.col("Games") == "").count() > 0
+
+
+def test_dependencies_of_a_wide_column_move_each_row_once(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(3000):
+        number = draw.choice([None, *range(900)])
+        number = None if i % 7 == 0 else number
+        rows.append((number, number and number % 5, draw.choice("xyz"), draw.randrange(8), None if i == 4 else "same"))
+    df = spark.createDataFrame(rows, "id int, team int, letter string, day int, kind string").repartition(3)
+    # NULL is the id of too many rows for one task, and only `id` is wide.
+    found = athletes.column_dependencies(df, 2, wide_values=100, most_rows=50).collect()
+    assert {(r.determinant, r.dependent): r.exceptions for r in found} == {("", "kind"): 1, ("id", "team"): 0}
+
+    coded, layout = with_codes(df, ["id"])
+    tests = [(x, y) for x in [("id",), ("day", "id"), ("id", "letter")] for y in df.columns if y not in x]
+    counted = exceptions_by_value(df, coded, layout, "id", tests, len(rows), len(rows), 50)
+    for x, y in tests:
+        groups = {}
+        for row in rows:
+            values = dict(zip(df.columns, row))
+            groups.setdefault(tuple(values[c] for c in x), Counter())[values[y]] += 1
+        assert counted[x, y] == sum(sum(n.values()) - max(n.values()) for n in groups.values())
+    assert exceptions_by_part(coded.limit(0), layout, tests) == dict.fromkeys(tests, 0)
