@@ -11,7 +11,7 @@ from podium.plans import job, jobs
 from podium.plans.curation import curate_source, read_inputs
 from podium.plans.job import STEPS, STORED_TABLES, apply_delivery, clean_stored_table, run_curation, store_named_curation
 from podium.operators.profile import partition_profile
-from podium.sources.tables import exists, read_csv, save_table, update_table, write_csv
+from podium.sources.tables import exists, read_csv, replace_groups, save_named_table, save_table, update_table, write_csv
 from tests.conftest import data_dir
 from tests.expected_sql import as_multiset
 
@@ -258,3 +258,15 @@ def test_partition_profile_counts_rows_where_they_lie(spark):
     assert out.collect() == [(3, 45)]
     assert "RoundRobin" not in out._jdf.queryExecution().toString()
     assert partition_profile(df.where("id < 0")).collect() == [(0, 0)]
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    df = spark.createDataFrame([(i, "NA") for i in range(50)], "id int, Medal string")
+    save_table(df, f"{scratch}/saved")
+    save_table(df, f"{scratch}/updated")
+    update_table(spark, f"{scratch}/updated", [({"Medal": F.lit("none")}, F.col("Medal") == "NA")])
+    save_named_table(df, "compressed_medals", f"{scratch}/named")
+    replace_groups(df, f"{scratch}/groups", "Medal")
+    for name in ("saved", "updated", "named", "groups"):
+        files = spark.read.parquet(f"{scratch}/{name}").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
