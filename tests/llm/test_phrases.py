@@ -68,5 +68,14 @@ def test_small_gathering_changes_nothing(spark):
     assert sorted(tuple(r) for r in found.collect()) == expected(rows, 12, phrases.TOP)
 
 
+def test_every_edge_is_a_frequent_phrase(spark):
+    texts = spark.createDataFrame([(lang or "und", text) for _, lang, text, *_ in made_up_texts()], "lang string, text string").repartition(3)
+    edges = phrases.counted_edges(texts, phrases.frequent_map(texts, 12)).where("words > 0").collect()
+    assert max(e.words for e in edges) == 5
+    for e in edges:
+        if e.words > 1:
+            assert sum(o.n for o in edges if o.lang == e.lang and o.words > 1 and f"{o.phrase} ".startswith(f"{e.phrase} ")) >= 12, e
+
+
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
